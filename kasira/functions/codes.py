@@ -10,7 +10,8 @@ OUTGOING_TYPES = ("DEBIT", "TRANSFER_OUT", "PEMBAYARAN", "TARIK_TUNAI")
 
 
 def is_outgoing(transaction_type: Column) -> Column:
-    return transaction_type.isin(*OUTGOING_TYPES)
+    """TRUE for an outgoing type; any other type, NULL included, is incoming."""
+    return F.coalesce(transaction_type.isin(*OUTGOING_TYPES), F.lit(False))
 
 
 def signed_amount(amount: Column, transaction_type: Column) -> Column:

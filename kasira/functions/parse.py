@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_FRACTION_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 _DECIMAL_SHAPE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
@@ -22,14 +23,23 @@ def parse_date(col: Column) -> Column:
     return F.try_to_date(col, DATE_FORMAT)
 
 
-def parse_timestamp(col: Column) -> Column:
+def parse_timestamp(col: Column, fraction: bool = False) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` text as a timestamp without time zone, else NULL.
 
-    The shape and the calendar are checked first, so the zone-free parse only
-    sees well-formed text and cannot raise under ANSI mode.
+    With ``fraction`` a fractional second of up to 6 digits is also read, as a
+    database timestamp column accepts it. The shape and the calendar are checked
+    first, so the zone-free parse only sees well-formed text and cannot raise
+    under ANSI mode.
     """
-    ok = col.rlike(_TIMESTAMP_SHAPE) & F.try_to_timestamp(col, F.lit(TIMESTAMP_FORMAT)).isNotNull()
-    return F.when(ok, F.to_timestamp_ntz(col, F.lit(TIMESTAMP_FORMAT)))
+    shape = _FRACTION_SHAPE if fraction else _TIMESTAMP_SHAPE
+    head = F.substring(col, 1, 19)
+    ok = col.rlike(shape) & F.try_to_timestamp(head, F.lit(TIMESTAMP_FORMAT)).isNotNull()
+    whole = F.to_timestamp_ntz(head, F.lit(TIMESTAMP_FORMAT))
+    if not fraction:
+        return F.when(ok, whole)
+    micros = F.rpad(F.substring(col, 21, 6), 6, "0")
+    frac = F.when(F.length(col) > 20, micros.cast("int")).otherwise(F.lit(0))
+    return F.when(ok, F.timestamp_add("MICROSECOND", frac, whole))
 
 
 def parse_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:

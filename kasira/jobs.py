@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kasira.plans import loads, reports
+from kasira.plans import analytics, churn, enrich, feed, fraud, loads, quality, reports, sketches
 from kasira.sources.extracts import Extracts
 
 
@@ -115,3 +115,222 @@ def product_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_watchlist(spark: SparkSession, root: str) -> DataFrame:
     return reports.fraud_watchlist(star(spark, root).frauds)
+
+
+# Customer, account and behaviour analytics.
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return analytics.customer_360(s.customers, s.accounts, s.fact, s.frauds)
+
+
+def account_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.account_monthly_summary(star(spark, root).fact)
+
+
+def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return analytics.dormant_accounts(s.accounts, s.fact)
+
+
+def channel_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.channel_failure_rate(star(spark, root).fact)
+
+
+def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.hourly_activity_profile(star(spark, root).fact)
+
+
+def flag_holidays(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return enrich.flag_holidays(s.dates, enrich.holiday_list(s.x("bank_calendar")))
+
+
+def weekend_holiday_volume(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekend_holiday_volume(star(spark, root).fact, flag_holidays(spark, root))
+
+
+def transaction_type_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.transaction_type_mix_monthly(star(spark, root).fact)
+
+
+def currency_exposure(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return analytics.currency_exposure(s.fact, s.accounts)
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_rfm(star(spark, root).fact)
+
+
+def registration_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return analytics.registration_cohort_activity(s.customers, s.fact)
+
+
+def branch_customer_mix(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return analytics.branch_customer_mix(s.customers, s.branches)
+
+
+def product_holding_matrix(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return analytics.product_holding_matrix(s.customers, s.accounts)
+
+
+def amount_outliers_by_account(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.amount_outliers_by_account(star(spark, root).fact)
+
+
+def velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.velocity_alerts(star(spark, root).fact)
+
+
+def repeated_payment_detection(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeated_payment_detection(star(spark, root).fact)
+
+
+def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_arrivals_report(Extracts(spark, root)("bank_txns"))
+
+
+def branch_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return analytics.branch_monthly_growth(s.fact, s.branches)
+
+
+def account_running_net_flow(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.account_running_net_flow(star(spark, root).fact)
+
+
+def age_group_activity(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return analytics.age_group_activity(s.fact, s.customers)
+
+
+def attach_account_owner(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return enrich.attach_account_owner(s.fact, s.x("bank_accounts"))
+
+
+# Data-quality checks.
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_keys(Extracts(spark, root))
+
+
+def check_account_no_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_account_no_unique(star(spark, root).accounts)
+
+
+def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_required_columns(Extracts(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    names = ["dim_branches", "dim_channels", "dim_dates", "dim_customers", "dim_accounts", "fact_transactions"]
+    return quality.check_foreign_keys({n: s.table(n) for n in names})
+
+
+def check_widths(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_widths(Extracts(spark, root))
+
+
+def check_casts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_casts(Extracts(spark, root))
+
+
+def balance_after_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.balance_after_mismatch(star(spark, root).fact)
+
+
+def business_code_format(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return quality.business_code_format(s.customers, s.fact)
+
+
+def dedupe_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedupe_conflicts(Extracts(spark, root))
+
+
+# Fraud.
+
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    return fraud.latest_labels(Extracts(spark, root)("fraud_flags"))
+
+
+def fraud_rate_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return fraud.fraud_rate_by_channel(s.fact, s.channels, _labels(spark, root))
+
+
+def fraud_by_type_month(spark: SparkSession, root: str) -> DataFrame:
+    return fraud.fraud_by_type_month(_labels(spark, root), star(spark, root).fact)
+
+
+def fraud_by_region(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return fraud.fraud_by_region(s.fact, s.branches, _labels(spark, root))
+
+
+def fraud_level_precision(spark: SparkSession, root: str) -> DataFrame:
+    return fraud.fraud_level_precision(_labels(spark, root))
+
+
+def fraud_review_sample(spark: SparkSession, root: str) -> DataFrame:
+    return fraud.fraud_review_sample(star(spark, root).fact)
+
+
+# Churn.
+
+def churn_rate_by_age_products(spark: SparkSession, root: str) -> DataFrame:
+    return churn.churn_rate_by_age_products(star(spark, root).churn)
+
+
+def churn_by_geography_gender(spark: SparkSession, root: str) -> DataFrame:
+    return churn.churn_by_geography_gender(star(spark, root).churn)
+
+
+def churn_by_credit_activity(spark: SparkSession, root: str) -> DataFrame:
+    return churn.churn_by_credit_activity(star(spark, root).churn)
+
+
+# Transaction feed.
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return feed.clean_transaction_feed(Extracts(spark, root)("trx_feed"))
+
+
+def feed_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_load_audit(Extracts(spark, root)("trx_feed"))
+
+
+def feed_device_sharing(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_device_sharing(_feed(spark, root))
+
+
+def feed_login_risk(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_login_risk(_feed(spark, root))
+
+
+def feed_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_daily_totals(_feed(spark, root))
+
+
+def device_account_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return feed.device_account_clusters(_feed(spark, root))
+
+
+# Approximate statistics.
+
+def approx_distinct_customers_by_branch_month(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_branch_month(star(spark, root).fact)
+
+
+def approx_amount_percentiles_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_amount_percentiles_by_channel(star(spark, root).fact)
+
+
+def heavy_hitter_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitter_accounts(star(spark, root).fact)

@@ -113,7 +113,7 @@ def typed_transactions(rows: DataFrame) -> list[Column]:
         F.col("customer_id"), F.col("branch_id"), F.col("channel_id"),
         cal.date_key(tdate).alias("transaction_date_id"),
         tdate.alias("transaction_date"),
-        parse_timestamp(F.col("transaction_at")).alias("transaction_at"),
+        parse_timestamp(F.col("transaction_at"), fraction=True).alias("transaction_at"),
         F.col("transaction_type"),
         parse_decimal(F.col("amount")).alias("amount"),
         parse_decimal(F.col("balance_before")).alias("balance_before"),
@@ -139,7 +139,7 @@ def build_dim_frauds(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED
         "fraud_type",
         parse_rounded_decimal(F.col("fraud_score"), 5, 4).alias("fraud_score"),
         cls.fraud_level(parse_unrounded(F.col("fraud_score"))).alias("fraud_level"),
-        parse_timestamp(F.col("flagged_at")).alias("flagged_at"),
+        parse_timestamp(F.col("flagged_at"), fraction=True).alias("flagged_at"),
         loaded_at_col(loaded_at).alias("etl_loaded_at"),
     )
     numbered = sequence_numbers(typed, ["transaction_id"], "fraud_id")
