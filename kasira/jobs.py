@@ -7,10 +7,18 @@ the shared folder named by the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kasira.plans import analytics, churn, enrich, feed, fraud, loads, quality, reports, sketches
-from kasira.sources.extracts import Extracts
+from kasira.plans import analytics, churn, enrich, exports, feed, fraud, loads, models, quality, reports, sketches
+from kasira.plans import warehouse
+from kasira.session import job_dir
+from kasira.sources.extracts import Extracts, extract_path
+from kasira.sources.files import DERBY_DRIVER
+from kasira.streaming import flows
+
+log = logging.getLogger(__name__)
 
 
 def star(spark: SparkSession, root: str) -> loads.Star:
@@ -334,3 +342,86 @@ def approx_amount_percentiles_by_channel(spark: SparkSession, root: str) -> Data
 
 def heavy_hitter_accounts(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_hitter_accounts(star(spark, root).fact)
+
+
+# Feed sample table.
+
+def clean_transaction_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the feed, replace the ``trx_sample`` table with it and log the load counts."""
+    raw = Extracts(spark, root)("trx_feed")
+    audit = feed.feed_load_audit(raw).first()
+    log.info("feed load: %s", audit.asDict())
+    cleaned = feed.clean_transaction_feed(raw)
+    return feed.replace_sample_table(spark, cleaned, f"{job_dir(spark, 'trx_sample')}/trx_sample",
+                                     warehouse.version_name(loads.DEFAULT_LOADED_AT))
+
+
+# Warehouse refresh and exports.
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.build_warehouse(spark, root, job_dir(spark, "warehouse"))
+
+
+def resume_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the refresh twice into the same folder: the second run completes or skips, never doubles."""
+    out = job_dir(spark, "warehouse")
+    warehouse.build_warehouse(spark, root, out)
+    return warehouse.build_warehouse(spark, root, out)
+
+
+def export_warehouse_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seven star tables as CSV folders and return the fact read back with its types."""
+    s = star(spark, root)
+    tables = {name: s.table(name) for name in ["dim_branches", "dim_channels", "dim_dates", "dim_customers",
+                                                "dim_accounts", "fact_transactions", "dim_frauds"]}
+    paths = exports.export_tables_csv(tables, job_dir(spark, "csv_export"))
+    return exports.read_back_csv(spark, tables, paths)["fact_transactions"]
+
+
+def export_to_database(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load the cleaned churn table into an embedded Derby database and read it back."""
+    url = f"jdbc:derby:{job_dir(spark, 'database')}/bank;create=true"
+    return exports.export_to_database(star(spark, root).churn, url, "churn_clean", driver=DERBY_DRIVER)
+
+
+# Streaming.
+
+def stream_fact_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return flows.stream_fact_ingest(spark, extract_path(root, "bank_txns"), job_dir(spark, "stream_fact"))
+
+
+def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    return flows.stream_daily_totals(spark, extract_path(root, "bank_txns"), job_dir(spark, "stream_totals"))
+
+
+def stream_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return flows.stream_velocity_alerts(spark, extract_path(root, "bank_txns"), job_dir(spark, "stream_alerts"))
+
+
+def stream_feed_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return flows.stream_feed_upsert(spark, extract_path(root, "trx_feed"), job_dir(spark, "stream_feed"))
+
+
+def stream_fraud_label_join(spark: SparkSession, root: str) -> DataFrame:
+    fact = star(spark, root).fact
+    return flows.stream_fraud_label_join(spark, extract_path(root, "fraud_flags"), fact,
+                                         job_dir(spark, "stream_labels"))
+
+
+# Models.
+
+def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    scored = models.fraud_classifier(s.fact, s.accounts, s.customers, s.channels, _labels(spark, root),
+                                     f"{job_dir(spark, 'models')}/fraud")
+    return scored.scores
+
+
+def churn_classifier(spark: SparkSession, root: str) -> DataFrame:
+    scored = models.churn_classifier(star(spark, root).churn, f"{job_dir(spark, 'models')}/churn")
+    return scored.scores
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return models.customer_kmeans_segments(s.customers, s.accounts, s.fact, f"{job_dir(spark, 'models')}/segments")

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kasira.functions.parse import parse_decimal, parse_int, parse_smallint, parse_timestamp
 from kasira.operators.dedupe import keep_first
 from kasira.operators.graph import connected_components
+from kasira.operators.merge import upsert
 from kasira.plans.loads import DEFAULT_LOADED_AT, loaded_at_col
 from kasira.plans.reports import money_sum, rows
 from kasira.sources.extracts import FILE_ORDER
+from kasira.sources.tables import VersionedTable
 
 # Delivered feed headers -> snake_case names.
 FEED_NAMES = {
@@ -128,3 +130,33 @@ def device_account_clusters(feed: DataFrame) -> DataFrame:
     return comps.where(F.col("component_size") >= 2).select(
         F.col("node").alias("account_id"), F.col("component").alias("component_id"), "component_size"
     )
+
+
+def replace_sample_table(spark: SparkSession, cleaned: DataFrame, table_path: str, version: str) -> DataFrame:
+    """Publish ``cleaned`` as the new version of the sample table and return the published rows.
+
+    The previous version stays readable until the new one is completely written;
+    rerunning with the same version rewrites the same folder.
+    """
+    table = VersionedTable(spark, table_path)
+    table.write(cleaned, version)
+    table.publish(version)
+    return table.read(version)
+
+
+def merge_into_sample(spark: SparkSession, table_path: str, updates: DataFrame, version: str) -> DataFrame:
+    """Upsert ``updates`` (one row per id) into the current sample table as a new version.
+
+    Incoming rows replace rows with the same ``transaction_id``; other rows stay.
+    The merge reads the current version and writes a new one, so a failed merge
+    leaves the current version untouched and a rerun with the same updates yields
+    the same rows.
+    """
+    table = VersionedTable(spark, table_path)
+    current = table.read()
+    if table.is_published(version):
+        return table.read(version)
+    merged = updates if current is None else upsert(current, updates, ["transaction_id"])
+    table.write(merged, version)
+    table.publish(version)
+    return table.read(version)
