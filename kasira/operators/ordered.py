@@ -1,15 +1,21 @@
 """Order-dependent operators that stay distributed: ranks, sequence numbers, running aggregates.
 
 A plain ``Window.orderBy(...)`` without ``partitionBy`` moves every row into a
-single task. These operators instead range-partition the data with
-``repartitionByRange`` (Spark samples the sort key to choose balanced
-boundaries, so a hot value or a hot group is spread over several partitions),
-compute per-partition totals, turn them into offsets over the small
-partition-total table, and finish inside each partition.
-
-The partition-total tables have one row per (partition, group) that a partition
-holds, so their size is bounded by the partition count plus the group count,
-never by the row count of a single group.
+single task, and so does a window partitioned by a group that holds a third of
+the rows. These operators split the order into **buckets**: deterministic
+columns computed from each row (a block of row positions, a day, a value range)
+that never decrease along the order. Then
+
+1. each (group, bucket) piece is totalled with a hash aggregation;
+2. the pieces, a small table, are turned into carried-in totals by a window over
+   the buckets of each group;
+3. each bucket is finished by a window partitioned by (group, bucket), and the
+   carried total of the bucket is added.
+
+Because buckets are computed from the rows themselves, every recomputation (a
+retried task, a lost executor) assigns rows to the same bucket, unlike sampled
+range boundaries. The piece table has one row per (group, bucket), so its size is
+bounded by the number of buckets, not by the rows of a single group.
 """
 
 from __future__ import annotations
@@ -19,21 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_range_pid"
-
-
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def range_partitioned(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition by ``order`` and record each row's (ordered) partition number."""
-    n = _partitions(df, partitions)
-    return df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]).withColumn(
-        _PID, F.spark_partition_id()
-    )
+DEFAULT_BUCKETS = 64
 
 
 def running_aggregate(
@@ -41,70 +33,97 @@ def running_aggregate(
     value: str,
     order: Sequence[str],
     out: str,
+    buckets: Sequence[Column],
     func: str = "sum",
     partition_by: Sequence[str] = (),
     inclusive: bool = True,
-    partitions: int | None = None,
 ) -> DataFrame:
-    """Running ``sum`` or ``max`` of ``value`` per group in ``order``, without single-task windows.
+    """Running ``sum`` or ``max`` of ``value`` per group in ``order``.
 
-    ``order`` must make rows unique within a group (append a key column if needed).
-    With ``inclusive=False`` a row's result covers only the rows before it.
+    ``order`` must make rows unique within a group; ``buckets`` must not decrease
+    along ``order`` within a group. With ``inclusive=False`` a row's result covers
+    only the rows before it (NULL when there are none).
     """
     if func not in ("sum", "max"):
         raise ValueError(func)
     agg = F.sum if func == "sum" else F.max
     groups = list(partition_by)
-    parted = range_partitioned(df, [*groups, *order], partitions)
-    # Totals of every (partition, group) piece; small: one row per piece.
-    pieces = parted.groupBy(_PID, *groups).agg(agg(value).alias("_piece"))
-    earlier = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    names = [f"_bucket{i}" for i in range(len(buckets))]
+    keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
+    pieces = keyed.groupBy(*groups, *names).agg(agg(value).alias("_piece"))
+    earlier = Window.partitionBy(*groups).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     carry = pieces.withColumn("_carry", agg("_piece").over(earlier)).drop("_piece")
     upper = Window.currentRow if inclusive else -1
     within = (
-        Window.partitionBy(_PID, *groups)
+        Window.partitionBy(*groups, *names)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
         .rowsBetween(Window.unboundedPreceding, upper)
     )
-    local = parted.withColumn("_local", agg(value).over(within))
-    joined = local.join(carry, [_PID, *groups], "left")
+    local = keyed.withColumn("_local", agg(value).over(within))
+    joined = local.join(carry, [*groups, *names], "left")
     if func == "sum":
-        result = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-        if not inclusive:
-            result = F.when(F.col("_carry").isNull() & F.col("_local").isNull(), None).otherwise(result)
+        result = F.when(
+            F.col("_carry").isNull() & F.col("_local").isNull(), F.lit(None)
+        ).otherwise(F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)))
     else:
         result = F.greatest(F.col("_carry"), F.col("_local"))
-    return joined.withColumn(out, result).drop("_carry", "_local", _PID)
+    return joined.withColumn(out, result).drop("_carry", "_local", *names)
 
 
-def rank_values(
-    df: DataFrame,
-    value: str,
-    out: str,
-    ascending: bool = True,
-    partitions: int | None = None,
-) -> DataFrame:
+def quantile_buckets(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """A deterministic range bucket of a numeric column from approximate quantile splits.
+
+    The splits are computed once (a small driver-side result of ``buckets`` numbers)
+    and become literals, so the bucket of a value never changes on recomputation.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = sorted(set(df.approxQuantile(col, probs, 0.001))) if probs else []
+    x = F.col(col).cast("double")
+    bucket = F.lit(0)
+    for s in splits:
+        bucket = bucket + F.when(x > F.lit(s), 1).otherwise(0)
+    return F.when(F.col(col).isNull(), F.lit(-1)).otherwise(bucket)
+
+
+def rank_values(df: DataFrame, value: str, out: str, ascending: bool = True,
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``out`` = 1 + the number of rows whose ``value`` sorts strictly before this row's.
 
-    This is SQL ``RANK()`` over the whole table (ties share the lowest rank), computed
-    on the table of distinct values with their multiplicities and joined back by value.
+    This is SQL ``RANK()`` over the whole table (ties share the lowest rank, NULL
+    sorts first), computed on the table of distinct values with their
+    multiplicities and joined back by value.
     """
     key = "_rank_key"
     keyed = df.withColumn(key, F.col(value) if ascending else -F.col(value))
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    before = running_aggregate(counts, "_n", [key], "_before", "sum", inclusive=False, partitions=partitions)
+    bucket = quantile_buckets(counts, key, buckets)
+    before = running_aggregate(counts, "_n", [key], "_before", [bucket], "sum", inclusive=False)
     ranks = before.select(key, (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("long").alias(out))
-    return keyed.join(ranks, key, "left").drop(key)
+    return keyed.join(ranks, keyed[key].eqNullSafe(ranks[key]), "left").drop(ranks[key]).drop(key)
 
 
-def sequence_numbers(df: DataFrame, order: Sequence[str], out: str, start: int = 1,
-                     partitions: int | None = None) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in ``order`` (which must be unique per row)."""
+def sequence_numbers(df: DataFrame, key: str, out: str, start: int = 1,
+                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in ascending integer ``key`` (unique, not NULL).
+
+    Buckets are equal-width ranges of the key between its minimum and maximum,
+    found with one small aggregation; a bucket holds at most its width in rows.
+    """
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return df.withColumn(out, F.lit(None).cast("long"))
+    width = max(1, -(-(hi - lo + 1) // buckets))
+    bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit(width))
     ones = df.withColumn("_one", F.lit(1))
-    numbered = running_aggregate(ones, "_one", order, "_seq", "sum", partitions=partitions)
+    numbered = running_aggregate(ones, "_one", [key], "_seq", [bucket], "sum")
     return numbered.withColumn(out, (F.col("_seq") + F.lit(start - 1)).cast("long")).drop("_one", "_seq")
 
 
+def file_blocks(row_col: str, block_rows: int = 1_000_000) -> Column:
+    """Consecutive blocks of row positions within a file, for file-order scans."""
+    return F.floor(F.col(row_col) / F.lit(block_rows))
+
+
 def previous_value(value: Column | str, order: Sequence[str], partition_by: Sequence[str] = ()) -> Column:
     """The value on the previous row of the group (``LAG``).
 

@@ -7,8 +7,8 @@ payroll account can carry a large share of all rows):
   row per task across the shuffle;
 * per-account time windows split each account's rows into time buckets;
 * ordered computations (ranks, running totals, "seen before" maxima) use the
-  range-partitioned operators in ``kasira.operators.ordered`` instead of a
-  window without ``partitionBy``.
+  bucketed operators in ``kasira.operators.ordered`` instead of a window without
+  ``partitionBy`` or one partitioned only by a possibly hot group.
 """
 
 from __future__ import annotations
@@ -23,10 +23,16 @@ from kasira.functions import classify as cls
 from kasira.functions.codes import is_outgoing, signed_amount
 from kasira.functions.parse import parse_timestamp
 from kasira.operators.dedupe import keep_first
-from kasira.operators.ordered import growth_percentage, previous_value, rank_values, running_aggregate
+from kasira.operators.ordered import (
+    file_blocks,
+    growth_percentage,
+    previous_value,
+    rank_values,
+    running_aggregate,
+)
 from kasira.operators.windows import forward_window_totals
 from kasira.plans.reports import money_sum, rows
-from kasira.sources.extracts import FILE_ORDER
+from kasira.sources.extracts import FILE_ORDER, SRC_FILE, SRC_ROW
 
 DORMANT_AS_OF = date(2025, 12, 31)
 RFM_AS_OF = date(2026, 1, 1)
@@ -267,13 +273,14 @@ def repeated_payment_detection(fact: DataFrame, max_seconds: int = 300) -> DataF
 def late_arrivals_report(raw_txns: DataFrame, max_delay_hours: int = 24) -> DataFrame:
     """Transactions whose first row arrived over a day behind the latest time already seen.
 
-    ``max_seen_before`` is a running maximum over the whole file in file order,
-    computed with range partitioning rather than one ordered task.
+    ``max_seen_before`` is a running maximum over the whole extract in file order,
+    computed over blocks of consecutive rows rather than in one ordered task.
     """
     r = raw_txns.where(F.col("transaction_id").isNotNull()).select(
         "transaction_id", parse_timestamp(F.col("transaction_at")).alias("transaction_at"), *FILE_ORDER
     ).where(F.col("transaction_at").isNotNull())
-    seen = running_aggregate(r, "transaction_at", list(FILE_ORDER), "max_seen_before", "max", inclusive=False)
+    blocks = [F.col(SRC_FILE), file_blocks(SRC_ROW)]
+    seen = running_aggregate(r, "transaction_at", list(FILE_ORDER), "max_seen_before", blocks, "max", inclusive=False)
     first = keep_first(seen, ["transaction_id"])
     delay = cal.epoch_micros(F.col("max_seen_before")) - cal.epoch_micros(F.col("transaction_at"))
     return first.where(delay > F.lit(max_delay_hours * 3600 * 1_000_000)).select(
@@ -296,8 +303,8 @@ def branch_monthly_growth(fact: DataFrame, branches: DataFrame) -> DataFrame:
 def account_running_net_flow(fact: DataFrame) -> DataFrame:
     """Running signed total of successful transactions per account in time order.
 
-    The running sum is range-partitioned on (account, time, id), so one account's
-    rows can span many tasks.
+    The running sum is bucketed by day, so one busy account's rows are spread over
+    as many tasks as it has days of activity.
     """
     f = fact.where(
         (F.col("status") == "SUCCESS") & F.col("account_id").isNotNull() & F.col("transaction_at").isNotNull()
@@ -306,8 +313,9 @@ def account_running_net_flow(fact: DataFrame) -> DataFrame:
         F.coalesce(signed_amount(F.col("amount"), F.col("transaction_type")), F.lit(0))
         .cast("decimal(18,2)").alias("signed_amount"),
     )
+    days = [F.to_date(F.col("transaction_at"))]
     out = running_aggregate(
-        f, "signed_amount", ["transaction_at", "transaction_id"], "running_net_flow", "sum",
+        f, "signed_amount", ["transaction_at", "transaction_id"], "running_net_flow", days, "sum",
         partition_by=["account_id"],
     )
     return out.select(

@@ -142,7 +142,7 @@ def build_dim_frauds(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED
         parse_timestamp(F.col("flagged_at"), fraction=True).alias("flagged_at"),
         loaded_at_col(loaded_at).alias("etl_loaded_at"),
     )
-    numbered = sequence_numbers(typed, ["transaction_id"], "fraud_id")
+    numbered = sequence_numbers(typed, "transaction_id", "fraud_id")
     return numbered.select(
         "fraud_id", "transaction_id", "transaction_code", "is_fraud", "fraud_type",
         "fraud_score", "fraud_level", "flagged_at", "etl_loaded_at",

@@ -44,11 +44,30 @@ def conform(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> Da
     return df.select(*cols, *[F.col(c) for c in keep])
 
 
-def with_file_order(df: DataFrame) -> DataFrame:
-    """Attach the source file and row index of each row of a file scan."""
-    return df.withColumn(SRC_FILE, F.col("_metadata.file_path")).withColumn(
-        SRC_ROW, F.col("_metadata.row_index")
-    )
+MAX_ORDINAL_FILES = 10_000
+
+
+def _normal_path(path: str) -> str:
+    return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
+
+
+def file_ordinal(files: list[str]) -> Column:
+    """The sorted position of each row's file among ``files``; fails loudly on an unknown file."""
+    ordered = sorted({_normal_path(p) for p in files})
+    if len(ordered) == 1:
+        return F.lit(0)
+    mapping = F.create_map(*[x for i, p in enumerate(ordered) for x in (F.lit(p), F.lit(i))])
+    found = F.try_element_at(mapping, F.col("_metadata.file_path"))
+    return F.coalesce(found, F.raise_error(F.lit("file missing from the extract's file list")).cast("int"))
+
+
+def with_file_order(df: DataFrame, files: list[str] | None = None) -> DataFrame:
+    """Attach the source file (ordinal when ``files`` is given) and row index of each row of a file scan."""
+    if files is not None and len(files) <= MAX_ORDINAL_FILES:
+        src = file_ordinal(files)
+    else:
+        src = F.col("_metadata.file_path")
+    return df.withColumn(SRC_FILE, src).withColumn(SRC_ROW, F.col("_metadata.row_index"))
 
 
 def read_extract(spark: SparkSession, root: str, table: str, text_nulls: bool | None = None) -> DataFrame:
@@ -59,7 +78,8 @@ def read_extract(spark: SparkSession, root: str, table: str, text_nulls: bool |
     whose text passes through exactly as delivered.
     """
     schema = STAGING[table]
-    raw = with_file_order(spark.read.parquet(extract_path(root, table)))
+    scan = spark.read.parquet(extract_path(root, table))
+    raw = with_file_order(scan, scan.inputFiles())
     df = conform(raw, schema, keep=FILE_ORDER)
     if text_nulls is None:
         text_nulls = table == "trx_feed"

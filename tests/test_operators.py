@@ -58,8 +58,8 @@ def test_running_aggregates_with_a_hot_group(spark):
     pdf = pd.DataFrame(rows, columns=["id", "g", "t", "v"]).astype(object)
     for func in ("sum", "max"):
         for inclusive in (True, False):
-            got = running_aggregate(df, "v", ["t", "id"], "r", func, partition_by=["g"],
-                                    inclusive=inclusive, partitions=6)
+            got = running_aggregate(df, "v", ["t", "id"], "r", [F.floor(F.col("t") / 7)], func,
+                                    partition_by=["g"], inclusive=inclusive)
             got = {r.id: r.r for r in got.collect()}
             want = _brute_running(pdf, ["g"], ["t", "id"], "v", func, inclusive)
             assert got == want, (func, inclusive)
@@ -68,13 +68,13 @@ def test_running_aggregates_with_a_hot_group(spark):
 def test_rank_and_sequence_numbers(spark):
     vals = [5, 3, 3, None, 9, 5, 5, 1]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v long")
-    asc = {r.id: r.r for r in rank_values(df, "v", "r", partitions=3).collect()}
-    desc = {r.id: r.r for r in rank_values(df, "v", "r", ascending=False, partitions=3).collect()}
+    asc = {r.id: r.r for r in rank_values(df, "v", "r", buckets=3).collect()}
+    desc = {r.id: r.r for r in rank_values(df, "v", "r", ascending=False, buckets=3).collect()}
     present = [(i, v) for i, v in enumerate(vals) if v is not None]
     for i, v in present:
         assert asc[i] == 1 + sum(1 for _, w in present if w < v) + 1  # the NULL sorts first
         assert desc[i] == 1 + sum(1 for _, w in present if w > v) + 1
-    seq = sequence_numbers(spark.range(0, 50).withColumn("id", F.col("id") * 7 % 50), ["id"], "n", partitions=4)
+    seq = sequence_numbers(spark.range(0, 50).withColumn("id", F.col("id") * 7 % 50), "id", "n", buckets=4)
     assert sorted((r.id, r.n) for r in seq.collect()) == [(i, i + 1) for i in range(50)]
 
 
