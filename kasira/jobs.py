@@ -129,7 +129,7 @@ def fraud_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
-    return analytics.customer_360(s.customers, s.accounts, s.fact, s.frauds)
+    return analytics.customer_360(s.customers, s.accounts, s.fact, _labels(spark, root))
 
 
 def account_monthly_summary(spark: SparkSession, root: str) -> DataFrame:

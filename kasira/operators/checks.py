@@ -56,16 +56,18 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _stacked_bad_values(df: DataFrame, bad: dict[str, Column]) -> DataFrame:
+    """``(column_name, bad_value)`` for every column whose ``bad`` test holds, in one pass over ``df``."""
+    cells = F.array(*[
+        F.struct(F.lit(col).alias("column_name"), F.when(test, F.col(col)).alias("bad_value"))
+        for col, test in bad.items()
+    ])
+    return df.select(F.explode(cells).alias("_c")).select("_c.*").where(F.col("bad_value").isNotNull())
+
+
 def too_long_values(df: DataFrame, widths: dict[str, int]) -> DataFrame:
     """``(column_name, bad_value, value_length, rows)`` for text longer than its width."""
-    parts = []
-    for col, width in widths.items():
-        parts.append(
-            df.where(F.char_length(F.col(col)) > width).select(
-                F.lit(col).alias("column_name"), F.col(col).alias("bad_value")
-            )
-        )
-    stacked = _union_all(parts)
+    stacked = _stacked_bad_values(df, {col: F.char_length(F.col(col)) > width for col, width in widths.items()})
     return stacked.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("rows")).select(
         "column_name", "bad_value", F.char_length("bad_value").cast("int").alias("value_length"), "rows"
     )
@@ -73,11 +75,8 @@ def too_long_values(df: DataFrame, widths: dict[str, int]) -> DataFrame:
 
 def failed_values(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """``(column_name, bad_value, rows)`` for non-NULL text whose validity expression is false."""
-    parts = [
-        df.where(F.col(col).isNotNull() & ~ok).select(F.lit(col).alias("column_name"), F.col(col).alias("bad_value"))
-        for col, ok in rules.items()
-    ]
-    return _union_all(parts).groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("rows"))
+    stacked = _stacked_bad_values(df, {col: F.col(col).isNotNull() & ~ok for col, ok in rules.items()})
+    return stacked.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
@@ -89,6 +88,28 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataF
     return counts.join(keys, "key_value", "left_anti")
 
 
+def stacked_orphans(child: DataFrame, relations: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """Orphans of several foreign keys of one child table in one pass over the child.
+
+    ``relations`` lists ``(relation, child column, parent, parent key)``. The child's
+    key columns are stacked into ``(relation, key_value)`` rows, counted with partial
+    aggregation, and anti-joined with the stacked parent keys.
+    """
+    stacked = child.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(rel).alias("relation"), F.col(col).cast("long").alias("key_value"))
+                      for rel, col, _, _ in relations])
+        ).alias("_r")
+    ).select("_r.*").where(F.col("key_value").isNotNull())
+    counts = stacked.groupBy("relation", "key_value").agg(F.count(F.lit(1)).alias("child_rows"))
+    parents = _union_all([
+        parent.select(F.lit(rel).alias("relation"), F.col(key).cast("long").alias("key_value"))
+        .where(F.col("key_value").isNotNull())
+        for rel, _, parent, key in relations
+    ])
+    return counts.join(parents, ["relation", "key_value"], "left_anti")
+
+
 def conflicting_keys(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Keys whose rows are not all identical: ``(key_value, row_count, versions)``.
 

@@ -40,13 +40,15 @@ def forward_window_totals(
     width = width_seconds * 1_000_000
     bucket_width = bucket_seconds * 1_000_000
     base = df.withColumn("_t", micros).withColumn("_bucket", F.floor(F.col("_t") / bucket_width))
-    owners = base.withColumn("_owner", F.lit(True))
-    helpers = (
-        base.where(F.col("_t") - F.col("_bucket") * bucket_width < width)
-        .withColumn("_bucket", F.col("_bucket") - 1)
-        .withColumn("_owner", F.lit(False))
+    # One pass: every row is emitted as its bucket's owner, rows near a bucket start also as a helper.
+    near = F.col("_t") - F.col("_bucket") * bucket_width < width
+    copies = F.when(near, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    rows = (
+        base.withColumn("_copy", F.explode(copies))
+        .withColumn("_bucket", F.col("_bucket") - F.col("_copy"))
+        .withColumn("_owner", F.col("_copy") == 0)
+        .drop("_copy")
     )
-    rows = owners.unionByName(helpers)
     w = Window.partitionBy(*group_by, "_bucket").orderBy("_t").rangeBetween(0, width - 1)
     out = (
         rows.withColumn(count_out, F.count(F.lit(1)).over(w))

@@ -42,26 +42,33 @@ def _date(d: date):
     return F.expr(f"DATE'{d.isoformat()}'")
 
 
-def customer_360(customers: DataFrame, accounts: DataFrame, fact: DataFrame, frauds: DataFrame) -> DataFrame:
-    """One profile row per customer; every per-customer figure is aggregated before joining."""
+def customer_360(customers: DataFrame, accounts: DataFrame, fact: DataFrame, labels: DataFrame) -> DataFrame:
+    """One profile row per customer from one pass over the fact.
+
+    ``labels`` holds ``transaction_id, confirmed`` (one label per transaction). The
+    confirmed labels are joined onto the fact by transaction id, which the fact is
+    already partitioned by after its deduplication, and every per-customer figure
+    comes out of a single aggregation before the customer join.
+    """
     acc = accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("accounts"), F.countDistinct("product_name").alias("products")
     )
-    tx = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        rows().alias("transaction_count"),
-        money_sum("amount").alias("transaction_value"),
-        F.min("transaction_at").alias("first_transaction_at"),
-        F.max("transaction_at").alias("last_transaction_at"),
-    )
-    confirmed = frauds.where(F.col("is_fraud")).select("transaction_id")
-    fr = (
-        confirmed.join(fact.select("transaction_id", "customer_id"), "transaction_id", "inner")
-        .where(F.col("customer_id").isNotNull())
+    confirmed = labels.where(F.col("confirmed")).select("transaction_id", F.lit(True).alias("_confirmed"))
+    tx = (
+        fact.where(F.col("customer_id").isNotNull())
+        .select("transaction_id", "customer_id", "amount", "transaction_at")
+        .join(confirmed, "transaction_id", "left")
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("confirmed_frauds"))
+        .agg(
+            rows().alias("transaction_count"),
+            money_sum("amount").alias("transaction_value"),
+            F.min("transaction_at").alias("first_transaction_at"),
+            F.max("transaction_at").alias("last_transaction_at"),
+            F.count_if(F.coalesce(F.col("_confirmed"), F.lit(False))).alias("confirmed_frauds"),
+        )
     )
     out = customers.select("customer_id", "segment", "age").join(acc, "customer_id", "left") \
-        .join(tx, "customer_id", "left").join(fr, "customer_id", "left")
+        .join(tx, "customer_id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "customer_id", "segment", "age",
@@ -87,15 +94,17 @@ def account_monthly_summary(fact: DataFrame) -> DataFrame:
 
 
 def dormant_accounts(accounts: DataFrame, fact: DataFrame, as_of: date = DORMANT_AS_OF) -> DataFrame:
-    """Accounts with no transaction in the 180 days up to and including ``as_of``."""
+    """Accounts with no transaction in the 180 days up to and including ``as_of`` (one fact pass)."""
     asof = _date(as_of)
-    dated = fact.where(F.col("account_id").isNotNull() & (F.col("transaction_date") <= asof))
-    recent = dated.where(F.col("transaction_date") >= F.date_sub(asof, 179)).select("account_id").distinct()
-    last = dated.groupBy("account_id").agg(F.max("transaction_date").alias("last_transaction_date"))
+    d = F.col("transaction_date")
+    per = fact.where(F.col("account_id").isNotNull() & (d <= asof)).groupBy("account_id").agg(
+        F.max(d).alias("last_transaction_date"),
+        F.max(d >= F.date_sub(asof, 179)).alias("_recent"),
+    )
     return (
         accounts.select("account_id", "customer_id", "product_name")
-        .join(recent, "account_id", "left_anti")
-        .join(last, "account_id", "left")
+        .join(per, "account_id", "left")
+        .where(~F.coalesce(F.col("_recent"), F.lit(False)))
         .select(
             "account_id", "customer_id", "product_name", "last_transaction_date",
             F.datediff(asof, F.col("last_transaction_date")).cast("int").alias("days_since_last"),
@@ -160,6 +169,8 @@ def customer_rfm(fact: DataFrame, as_of: date = RFM_AS_OF) -> DataFrame:
         rows().alias("frequency"),
         F.coalesce(money_sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("monetary"),
     )
+    # One row per customer, reused by three rank passes: cut the lineage to the fact here.
+    per = per.checkpoint()
     n = per.count()
     ranked = rank_values(per, "recency_days", "_r", ascending=False)
     ranked = rank_values(ranked, "frequency", "_f")

@@ -97,11 +97,14 @@ def check_account_no_unique(accounts: DataFrame) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphans of the seven star relations; ``tables`` maps star table names to DataFrames."""
+    """Orphans of the seven star relations; ``tables`` maps star table names to DataFrames.
+
+    Each child table is read once: its foreign-key columns are stacked and checked together.
+    """
     parts = []
-    for child, col, parent, key in FOREIGN_KEYS:
-        o = checks.orphans(tables[child], col, tables[parent], key)
-        parts.append(o.select(F.lit(f"{child}.{col}").alias("relation"), F.col("key_value").cast("long"), "child_rows"))
+    for child in dict.fromkeys(c for c, _, _, _ in FOREIGN_KEYS):
+        relations = [(f"{c}.{col}", col, tables[parent], key) for c, col, parent, key in FOREIGN_KEYS if c == child]
+        parts.append(checks.stacked_orphans(tables[child], relations))
     return checks.union_all(parts)
 
 
@@ -119,15 +122,20 @@ def balance_after_mismatch(fact: DataFrame) -> DataFrame:
 
 
 def business_code_format(customers: DataFrame, fact: DataFrame) -> DataFrame:
-    def mismatches(df: DataFrame, table: str, id_col: str, col: str, expected) -> DataFrame:
-        return df.where(F.col(col).isNotNull()).select(
-            F.lit(table).alias("table_name"), F.col(id_col).alias("entity_id"), F.lit(col).alias("column_name"),
-            F.col(col).alias("actual"), expected.alias("expected"),
-        ).where(~F.col("actual").eqNullSafe(F.col("expected")))
-
+    """Codes that differ from the form their ids imply; the fact is read once for both of its codes."""
     tid, tdate = F.col("transaction_id"), F.col("transaction_date")
-    return checks.union_all([
-        mismatches(customers, "dim_customers", "customer_id", "customer_code", customer_code(F.col("customer_id"))),
-        mismatches(fact, "fact_transactions", "transaction_id", "transaction_code", transaction_code(tid)),
-        mismatches(fact, "fact_transactions", "transaction_id", "reference_no", reference_no(tdate, tid)),
-    ])
+    cust = customers.where(F.col("customer_code").isNotNull()).select(
+        F.lit("dim_customers").alias("table_name"), F.col("customer_id").alias("entity_id"),
+        F.lit("customer_code").alias("column_name"), F.col("customer_code").alias("actual"),
+        customer_code(F.col("customer_id")).alias("expected"),
+    )
+    pairs = F.array(
+        F.struct(F.lit("transaction_code").alias("column_name"), F.col("transaction_code").alias("actual"),
+                 transaction_code(tid).alias("expected")),
+        F.struct(F.lit("reference_no").alias("column_name"), F.col("reference_no").alias("actual"),
+                 reference_no(tdate, tid).alias("expected")),
+    )
+    txn = fact.select(F.lit("fact_transactions").alias("table_name"), tid.alias("entity_id"),
+                      F.explode(pairs).alias("_c")).select("table_name", "entity_id", "_c.*")
+    both = cust.unionByName(txn)
+    return both.where(F.col("actual").isNotNull() & ~F.col("actual").eqNullSafe(F.col("expected")))

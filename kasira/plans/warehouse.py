@@ -127,16 +127,11 @@ def _check_table(spark: SparkSession, x: Extracts, name: str, written: DataFrame
     keys.write.mode("overwrite").parquet(f"{reports}/key_violations")
     key_violations = spark.read.parquet(f"{reports}/key_violations").count()
 
-    orphan_parts = [
-        checks.orphans(written, col, built[parent], key).select(
-            F.lit(f"{child}.{col}").alias("relation"), F.col("key_value").cast("long"), "child_rows"
-        )
-        for child, col, parent, key in FOREIGN_KEYS
-        if child == name
-    ]
+    relations = [(f"{child}.{col}", col, built[parent], key)
+                 for child, col, parent, key in FOREIGN_KEYS if child == name]
     orphan_rows = 0
-    if orphan_parts:
-        checks.union_all(orphan_parts).write.mode("overwrite").parquet(f"{reports}/orphans")
+    if relations:
+        checks.stacked_orphans(written, relations).write.mode("overwrite").parquet(f"{reports}/orphans")
         total = spark.read.parquet(f"{reports}/orphans").agg(F.sum("child_rows")).first()[0]
         orphan_rows = int(total or 0)
 
