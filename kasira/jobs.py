@@ -25,38 +25,49 @@ def star(spark: SparkSession, root: str) -> loads.Star:
     return loads.Star(Extracts(spark, root))
 
 
-# Table builds.
+# Table builds: each job builds its table, checks it, publishes it under the shared
+# folder when the checks pass (the previous version stays readable otherwise) and
+# returns the rows it wrote.
+
+def _refresh(spark: SparkSession, root: str, name: str) -> DataFrame:
+    written, _ = warehouse.refresh_table(spark, root, job_dir(spark, "star"), name)
+    return written
+
 
 def load_dim_branches(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).branches
+    return _refresh(spark, root, "dim_branches")
 
 
 def load_dim_channels(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).channels
+    return _refresh(spark, root, "dim_channels")
 
 
 def load_dim_dates(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).dates
+    return _refresh(spark, root, "dim_dates")
 
 
 def load_dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).customers
+    return _refresh(spark, root, "dim_customers")
 
 
 def load_dim_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).accounts
+    return _refresh(spark, root, "dim_accounts")
 
 
 def load_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).fact
+    return _refresh(spark, root, "fact_transactions")
 
 
 def load_dim_frauds(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).frauds
+    return _refresh(spark, root, "dim_frauds")
 
 
 def load_churn_clean(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).churn
+    written, _ = warehouse.publish_checked(
+        spark, star(spark, root).churn, "customer_id", job_dir(spark, "star"), "churn_clean",
+        warehouse.version_name(loads.DEFAULT_LOADED_AT),
+    )
+    return written
 
 
 # Reports.

@@ -19,6 +19,7 @@ published: the end state equals one uninterrupted run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date, datetime
 
@@ -33,6 +34,8 @@ from kasira.sources.extracts import Extracts
 from kasira.sources.schemas import FOREIGN_KEYS, STAR_KEYS, STAR_ORDER, STAR_SOURCES, WIDTHS
 from kasira.sources.tables import VersionedTable, month_partition
 
+log = logging.getLogger(__name__)
+
 SUMMARY_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("row_count", LongType()),
@@ -115,6 +118,62 @@ def build_warehouse(
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+def refresh_table(
+    spark: SparkSession,
+    extract_root: str,
+    out_root: str,
+    name: str,
+    as_of: date | None = loads.DEFAULT_AS_OF,
+    loaded_at: datetime = loads.DEFAULT_LOADED_AT,
+) -> tuple[DataFrame, dict]:
+    """Build, check and publish one star table on its own; return its written rows and its summary.
+
+    Foreign keys are checked against parents built in the same run (not written).
+    The written version is returned whether or not it passed, together with the
+    summary row saying whether it was published.
+    """
+    x = Extracts(spark, extract_root)
+    star = loads.Star(x, as_of, loaded_at)
+    version = version_name(loaded_at)
+    table = VersionedTable(spark, f"{out_root}/{name}")
+    saved = _saved_summary(spark, out_root, name, version)
+    if saved is not None and table.is_published(version):
+        # Published by an earlier run with the same load time: never rewrite a live version.
+        return _read_version(table, name, version), {f.name: saved[f.name] for f in SUMMARY_SCHEMA.fields}
+    df = star.table(name)
+    if name == "fact_transactions":
+        table.write(month_partition(df, "transaction_date", FACT_PARTITION), version, [FACT_PARTITION])
+    else:
+        table.write(df, version)
+    written = _read_version(table, name, version)
+    parents = {parent: star.table(parent) for child, _, parent, _ in FOREIGN_KEYS if child == name}
+    row = _check_table(spark, x, name, written, {**parents, name: written}, out_root, version)
+    if row["published"]:
+        table.publish(version)
+    spark.createDataFrame([row], SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        _summary_path(out_root, name, version)
+    )
+    log.info("refresh of %s: %s", name, row)
+    return written, row
+
+
+def publish_checked(spark: SparkSession, df: DataFrame, key: str, out_root: str, name: str,
+                    version: str) -> tuple[DataFrame, bool]:
+    """Write ``df`` as a new version, publish it when its key is unique and not NULL; return the rows."""
+    table = VersionedTable(spark, f"{out_root}/{name}")
+    if table.is_published(version):
+        return table.read(version), True
+    table.write(df, version)
+    written = table.read(version)
+    reports = f"{out_root}/_reports/{name}/{version}"
+    checks.repeated_or_null_keys(written, key).write.mode("overwrite").parquet(f"{reports}/key_violations")
+    clean = spark.read.parquet(f"{reports}/key_violations").count() == 0
+    if clean:
+        table.publish(version)
+    log.info("refresh of %s: published=%s", name, clean)
+    return written, clean
+
+
 def _check_table(spark: SparkSession, x: Extracts, name: str, written: DataFrame,
                  built: dict[str, DataFrame], out_root: str, version: str) -> dict:
     reports = f"{out_root}/_reports/{name}/{version}"
