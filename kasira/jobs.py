@@ -297,6 +297,11 @@ def fraud_level_precision(spark: SparkSession, root: str) -> DataFrame:
     return fraud.fraud_level_precision(_labels(spark, root))
 
 
+def fraud_flag_latency(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return fraud.fraud_flag_latency(s.x("fraud_flags"), s.fact, s.channels)
+
+
 def fraud_review_sample(spark: SparkSession, root: str) -> DataFrame:
     return fraud.fraud_review_sample(star(spark, root).fact)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kasira.functions import calendar as cal
 from kasira.functions import classify as cls
 from kasira.functions.codes import md5_bucket
-from kasira.functions.parse import parse_unrounded
+from kasira.functions.parse import parse_timestamp, parse_unrounded
 from kasira.operators.dedupe import keep_last, require_key
 from kasira.plans.reports import money_sum, rows
 from kasira.sources.extracts import FILE_ORDER
@@ -85,6 +85,33 @@ def fraud_level_precision(labels: DataFrame) -> DataFrame:
     return per.withColumn("precision", F.col("confirmed") / F.col("labels"))
 
 
+def fraud_flag_latency(raw_frauds: DataFrame, fact: DataFrame, channels: DataFrame) -> DataFrame:
+    """How long the fraud desk takes to flag confirmed fraud, per fraud type and channel.
+
+    Each transaction's latest label is joined to the fact; latency is the time from
+    ``transaction_at`` to ``flagged_at`` in hours. Reported per (fraud_type,
+    channel_name): cases, mean, median (approximate) and maximum latency, and the
+    share flagged within 24 hours. Labels flagged before the transaction (clock or
+    data errors) are counted separately and left out of the latency figures.
+    """
+    last = keep_last(require_key(raw_frauds, "transaction_id"), ["transaction_id"]).drop(*FILE_ORDER)
+    confirmed = last.where(cls.text_flag(F.col("is_fraud"))).select(
+        "transaction_id", "fraud_type", parse_timestamp(F.col("flagged_at"), fraction=True).alias("flagged_at")
+    )
+    joined = confirmed.join(fact.select("transaction_id", "channel_id", "transaction_at"), "transaction_id", "inner")
+    joined = joined.join(channels.select("channel_id", "channel_name"), "channel_id", "left")
+    hours = (cal.epoch_micros(F.col("flagged_at")) - cal.epoch_micros(F.col("transaction_at"))) / 3.6e9
+    valid = hours >= 0
+    return joined.groupBy("fraud_type", "channel_name").agg(
+        rows().alias("cases"),
+        F.count_if(~valid).alias("flagged_before_transaction"),
+        F.avg(F.when(valid, hours)).alias("mean_hours"),
+        F.percentile_approx(F.when(valid, hours), 0.5, 10_000).alias("median_hours"),
+        F.max(F.when(valid, hours)).alias("max_hours"),
+        (F.count_if(valid & (hours <= 24)) / F.count_if(valid)).alias("share_within_24h"),
+    )
+
+
 REVIEW_SEED = 42
 REVIEW_RATE = 120  # per 10,000 transactions
 

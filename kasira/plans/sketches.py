@@ -5,8 +5,8 @@
   fixed-size sketch per task;
 * percentiles: Greenwald-Khanna summaries (``percentile_approx``) whose rank
   error is at most ``1 / accuracy`` of the group's row count;
-* heavy hitters: per-account counts with partial aggregation, compared with the
-  total row count; the result is the exact share, well inside the tolerance.
+* heavy hitters: per-account counts with partial aggregation, compared with their
+  total; the result is the exact share, well inside the tolerance.
 """
 
 from __future__ import annotations
@@ -36,14 +36,16 @@ def approx_amount_percentiles_by_channel(fact: DataFrame, accuracy: int = PERCEN
 
 
 def heavy_hitter_accounts(fact: DataFrame, threshold: float = 0.00075) -> DataFrame:
-    """Accounts whose share of the non-NULL-account rows exceeds ``threshold``.
+    """Accounts whose share of the non-NULL-account rows exceeds ``threshold``, from one pass over the fact.
 
     The default sits between the 0.05% below which an account is ordinary and the
-    0.1% above which it must be reported.
+    0.1% above which it must be reported. Per-account counts (one row per account)
+    are checkpointed, and the total is their sum, so the fact is scanned once.
     """
-    f = fact.where(F.col("account_id").isNotNull())
-    counts = f.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = f.count()
+    counts = fact.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    ).checkpoint()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
         return counts.select("account_id", F.lit(None).cast("double").alias("estimated_share")).limit(0)
     share = F.col("_n") / F.lit(float(total))

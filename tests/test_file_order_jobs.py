@@ -142,3 +142,16 @@ def test_dedupe_conflicts_and_primary_keys(spark, root):
     counts = t.transaction_id.value_counts()
     keys = jobs.check_primary_keys(spark, root).where("table_name = 'bank_txns' and key_value is not null").collect()
     assert {(r.key_value, r.row_count) for r in keys} == {(str(int(k)), int(v)) for k, v in counts[counts > 1].items()}
+
+
+def test_fraud_flag_latency_counts_latest_confirmed_labels(spark, root):
+    f = _pd(root, "fraud_flags")
+    f = f[f.transaction_id.notna()].drop_duplicates("transaction_id", keep="last")
+    f = f[f.is_fraud.str.lower() == "true"]
+    t = _fact(root)[["transaction_id", "ts"]]
+    joined = f.merge(t, on="transaction_id")
+    got = jobs.fraud_flag_latency(spark, root).collect()
+    assert sum(r.cases for r in got) == len(joined)
+    flagged = pd.to_datetime(joined.flagged_at.str.slice(0, 19), format="%Y-%m-%d %H:%M:%S", errors="coerce")
+    hours = (flagged - joined.ts).dt.total_seconds() / 3600
+    assert max(r.max_hours or 0 for r in got) == pytest.approx(hours[hours >= 0].max())
