@@ -27,7 +27,10 @@ accounts AS (
     FROM bank_accounts WHERE account_id IS NOT NULL
 ),
 fr AS (
-    SELECT DISTINCT transaction_id FROM fraud_flags WHERE transaction_id IS NOT NULL AND lower(is_fraud) = 'true'
+    SELECT transaction_id FROM (
+        SELECT DISTINCT ON (transaction_id) transaction_id, lower(is_fraud) = 'true' AS is_fraud
+        FROM fraud_flags WHERE transaction_id IS NOT NULL
+    ) d WHERE is_fraud
 ),
 a AS (SELECT customer_id, count(*) AS accounts, count(DISTINCT product_name) AS products FROM accounts GROUP BY 1),
 t AS (
