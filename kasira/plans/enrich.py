@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kasira.functions import calendar as cal
 from kasira.functions.parse import parse_date
 from kasira.operators.dedupe import keep_last, require_key
 from kasira.sources.extracts import FILE_ORDER
 
 
+def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
+    """One calendar-dimension row per day from ``start`` to ``end``, both included.
+
+    Days are generated with ``spark.range``, so a long span is split across tasks.
+    """
+    days = (end - start).days + 1
+    first = F.expr(f"DATE'{start.isoformat()}'")
+    spine = spark.range(0, max(days, 0)).select(F.date_add(first, F.col("id").cast("int")).alias("d"))
+    return spine.select(*cal.calendar_columns(F.col("d")))
+
+
+def date_spine_of(df: DataFrame, date_col: str) -> DataFrame:
+    """The date spine covering the first to the last non-NULL date of ``df[date_col]``."""
+    lo, hi = df.agg(F.min(date_col), F.max(date_col)).first()
+    if lo is None:
+        return date_spine(df.sparkSession, date(1970, 1, 1), date(1969, 12, 31))
+    return date_spine(df.sparkSession, lo, hi)
+
+
 def holiday_list(raw_calendar: DataFrame) -> DataFrame:
     """Distinct dates any raw calendar row marks as a holiday (``is_holiday`` text ``true``)."""
     return raw_calendar.where(F.lower(F.col("is_holiday")) == "true").select(

@@ -79,3 +79,12 @@ def test_top_customers_ranks_null_value_first_and_limits(spark):
     out = reports.top_customers(fact, customers).collect()
     assert [r.customer_id for r in out] == [2, 3, 4, 1]
     assert [r.customer_id for r in reports.top_customers(fact, customers, limit=2).collect()] == [2, 3]
+
+
+def test_date_spine_includes_both_ends(spark):
+    from kasira.plans.enrich import date_spine
+
+    rows = date_spine(spark, dt.date(2023, 12, 30), dt.date(2024, 1, 2)).orderBy("full_date").collect()
+    assert [r.date_id for r in rows] == [20231230, 20231231, 20240101, 20240102]
+    assert [r.day_name for r in rows] == ["Sabtu", "Minggu", "Senin", "Selasa"]
+    assert date_spine(spark, dt.date(2024, 1, 2), dt.date(2024, 1, 1)).count() == 0
