@@ -44,30 +44,36 @@ def conform(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> Da
     return df.select(*cols, *[F.col(c) for c in keep])
 
 
-MAX_ORDINAL_FILES = 10_000
+# Largest file list turned into ordinals: the (path, ordinal) table is broadcast, and at
+# about 100 bytes per path this keeps it near 10 MB.
+MAX_ORDINAL_FILES = 100_000
 
 
 def _normal_path(path: str) -> str:
     return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
 
 
-def file_ordinal(files: list[str]) -> Column:
-    """The sorted position of each row's file among ``files``; fails loudly on an unknown file."""
-    ordered = sorted({_normal_path(p) for p in files})
-    if len(ordered) == 1:
-        return F.lit(0)
-    mapping = F.create_map(*[x for i, p in enumerate(ordered) for x in (F.lit(p), F.lit(i))])
-    found = F.try_element_at(mapping, F.col("_metadata.file_path"))
-    return F.coalesce(found, F.raise_error(F.lit("file missing from the extract's file list")).cast("int"))
-
-
 def with_file_order(df: DataFrame, files: list[str] | None = None) -> DataFrame:
-    """Attach the source file (ordinal when ``files`` is given) and row index of each row of a file scan."""
-    if files is not None and len(files) <= MAX_ORDINAL_FILES:
-        src = file_ordinal(files)
-    else:
-        src = F.col("_metadata.file_path")
-    return df.withColumn(SRC_FILE, src).withColumn(SRC_ROW, F.col("_metadata.row_index"))
+    """Attach each row's source file and row index from a file scan.
+
+    With the scan's file list, the file becomes its ordinal in sorted path order:
+    a constant for one file, otherwise looked up through a broadcast hash join on
+    the (path, ordinal) table, whose size is the checked file count. Without a
+    list, or with more files than ``MAX_ORDINAL_FILES``, the path text is kept.
+    """
+    rows = F.col("_metadata.row_index")
+    if files is None or len(files) > MAX_ORDINAL_FILES:
+        return df.withColumn(SRC_FILE, F.col("_metadata.file_path")).withColumn(SRC_ROW, rows)
+    ordered = sorted({_normal_path(p) for p in files})
+    if len(ordered) <= 1:
+        return df.withColumn(SRC_FILE, F.lit(0)).withColumn(SRC_ROW, rows)
+    table = df.sparkSession.createDataFrame(list(enumerate(ordered)), "_ordinal int, _path string")
+    keyed = df.withColumn("_scan_path", F.col("_metadata.file_path")).withColumn(SRC_ROW, rows)
+    joined = keyed.join(F.broadcast(table), F.col("_scan_path") == F.col("_path"), "left")
+    missing = F.raise_error(F.lit("file missing from the extract's file list")).cast("int")
+    return joined.withColumn(SRC_FILE, F.coalesce(F.col("_ordinal"), missing)).drop(
+        "_scan_path", "_path", "_ordinal"
+    )
 
 
 def read_extract(spark: SparkSession, root: str, table: str, text_nulls: bool | None = None) -> DataFrame:

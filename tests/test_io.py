@@ -90,3 +90,19 @@ def test_interrupted_refresh_resumes_to_the_same_end_state(spark, sf001, scratch
     for r in whole:
         if r.orphan_rows:
             assert not r.published
+
+
+def test_multi_file_extract_keeps_file_order(spark, sf001, scratch):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from kasira.sources.extracts import read_extract
+
+    os.makedirs(f"{scratch}/bank_txns.parquet")
+    table = pq.read_table(f"{sf001}/bank_txns.parquet")
+    for i in range(3):
+        pq.write_table(table.slice(i * 7000, 7000), f"{scratch}/bank_txns.parquet/part-{i}.parquet")
+    rows = read_extract(spark, scratch, "bank_txns").select("transaction_id", "_src_file", "_src_row").collect()
+    ordered = [r.transaction_id for r in sorted(rows, key=lambda r: (r._src_file, r._src_row))]
+    assert ordered == table.column("transaction_id").to_pylist()
