@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -71,6 +72,19 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(version))
 
 
+EMPTY_VERSION = "00000000T000000"
+
+
+def ensure_table(spark: SparkSession, path: str, schema: StructType,
+                 partition_by: Sequence[str] = ()) -> VersionedTable:
+    """Create the table with an empty first version if it has no published version yet."""
+    table = VersionedTable(spark, path)
+    if table.current_version() is None:
+        table.write(spark.createDataFrame([], schema), EMPTY_VERSION, partition_by)
+        table.publish(EMPTY_VERSION)
+    return table
+
+
 def read_published(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The current version of a published table, optionally projected to ``columns``."""
     df = VersionedTable(spark, path).read()

@@ -37,6 +37,15 @@ def _fact_log(spark: SparkSession, work_dir: str) -> KeyedDeltaLog:
     return KeyedDeltaLog(spark, f"{work_dir}/fact_log", ["transaction_id"])
 
 
+COMPACT_EVERY = 50
+
+
+def _maybe_compact(log: KeyedDeltaLog, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """Fold the log into a snapshot every ``every`` batches, so reads stay bounded."""
+    if every and batch_id % every == every - 1:
+        log.compact(batch_id)
+
+
 def _ingest(log: KeyedDeltaLog, work_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Append the batch's typed rows to the fact log; NULL-id rows go to a rejects folder."""
     typed = _typed_txns(batch)
@@ -57,12 +66,13 @@ def _touched(log: KeyedDeltaLog, delta: DataFrame, batch_id: int, column: str) -
 
 
 def stream_fact_ingest(spark: SparkSession, txns_path: str, work_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Upsert streamed transaction rows into the fact; the latest row per id wins."""
     log = _fact_log(spark, work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _ingest(log, work_dir, batch, batch_id)
+        _maybe_compact(log, batch_id, compact_every)
 
     run_to_completion(stream_files(spark, txns_path, max_files_per_trigger), handle, f"{work_dir}/_checkpoint")
     return log.current().select(*FACT_COLUMNS)

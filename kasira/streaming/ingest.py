@@ -57,11 +57,41 @@ class KeyedDeltaLog:
         latest = keep_last(rows, self.keys)
         latest.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id:012d}")
 
+    @property
+    def snapshots(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}_snapshots")
+
     def versions(self) -> DataFrame | None:
+        """The latest snapshot (as one batch) plus every delta written after it."""
         try:
-            return self.spark.read.option("basePath", self.path).parquet(self.path)
+            deltas = self.spark.read.option("basePath", self.path).parquet(self.path)
         except AnalysisException:
-            return None
+            deltas = None
+        snap_version = self.snapshots.current_version()
+        if snap_version is None:
+            return deltas
+        upto = int(snap_version)
+        snap = self.snapshots.read(snap_version).withColumn(BATCH, F.lit(upto))
+        if deltas is None:
+            return snap
+        newer = deltas.where(F.col(BATCH) > upto)  # older delta folders are pruned, not read
+        return snap.unionByName(newer.select(*snap.columns))
+
+    def compact(self, upto_batch: int) -> None:
+        """Fold all deltas up to ``upto_batch`` into one snapshot; later reads skip those folders.
+
+        The snapshot is a new published version, so a failed compaction leaves the
+        log as it was, and deltas are never rewritten or removed.
+        """
+        version = f"{upto_batch:012d}"
+        if self.snapshots.is_published(version):
+            return
+        versions = self.versions()
+        if versions is None:
+            return
+        current = keep_last(versions.where(F.col(BATCH) <= upto_batch), self.keys, (BATCH, SRC_FILE, SRC_ROW))
+        self.snapshots.write(current.drop(BATCH), version)
+        self.snapshots.publish(version)
 
     def current(self, versions: DataFrame | None = None) -> DataFrame | None:
         versions = self.versions() if versions is None else versions

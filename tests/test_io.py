@@ -106,3 +106,13 @@ def test_multi_file_extract_keeps_file_order(spark, sf001, scratch):
     rows = read_extract(spark, scratch, "bank_txns").select("transaction_id", "_src_file", "_src_row").collect()
     ordered = [r.transaction_id for r in sorted(rows, key=lambda r: (r._src_file, r._src_row))]
     assert ordered == table.column("transaction_id").to_pylist()
+
+
+def test_ensure_table_creates_an_empty_published_version_once(spark, scratch):
+    from kasira.sources.tables import ensure_table
+
+    table = ensure_table(spark, f"{scratch}/e", spark.range(1).schema)
+    assert table.read().count() == 0
+    table.write(spark.range(2), "20260101T000000")
+    table.publish("20260101T000000")
+    assert ensure_table(spark, f"{scratch}/e", spark.range(1).schema).read().count() == 2

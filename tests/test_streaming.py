@@ -71,3 +71,13 @@ def test_label_join_uses_latest_label(spark, sf001, scratch, batch_fact):
         "transaction_id", "fraud_type", "score", "confirmed", "amount", "channel_id").collect()
     got_rows = [(r.transaction_id, r.fraud_type, r.confirmed, r.amount, r.channel_id) for r in got.collect()]
     assert_same_rows(got_rows, [(r[0], r[1], r[3], r[4], r[5]) for r in want])
+
+
+def test_compacted_log_gives_the_same_table(spark, sf001, scratch, batch_fact):
+    folder = f"{scratch}/txns"
+    _split(f"{sf001}/bank_txns.parquet", folder, 5)
+    got = flows.stream_fact_ingest(spark, folder, f"{scratch}/c", max_files_per_trigger=1, compact_every=2)
+    assert_same_rows(got.collect(), batch_fact.collect())
+    from kasira.streaming.ingest import KeyedDeltaLog
+
+    assert KeyedDeltaLog(spark, f"{scratch}/c/fact_log", ["transaction_id"]).snapshots.current_version() is not None
