@@ -48,10 +48,15 @@ def parse_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:
 
 
 def is_valid_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:
-    """True when the text converts to ``decimal(p, s)`` without rounding or overflow."""
-    wide = F.when(col.rlike(_DECIMAL_SHAPE), F.trim(col).try_cast("decimal(38,18)"))
-    narrow = wide.try_cast(f"decimal({precision},{scale})")
-    return wide.isNotNull() & narrow.isNotNull() & (narrow == wide)
+    """True when the text is a plain decimal with at most ``scale`` places and at most
+    ``precision - scale`` integer digits (leading zeros not counted)."""
+    places = F.regexp_extract(col, r"\.([0-9]*)\s*$", 1)
+    integer = F.regexp_replace(F.regexp_extract(col, r"^\s*[+-]?([0-9]*)", 1), "^0+", "")
+    return (
+        col.rlike(_DECIMAL_SHAPE)
+        & (F.length(places) <= scale)
+        & (F.length(integer) <= precision - scale)
+    )
 
 
 def is_valid_rounded_decimal(col: Column, precision: int, scale: int) -> Column:

@@ -94,8 +94,9 @@ def test_strict_and_lenient_parsing(spark):
         None, None, None, dt.date(2024, 2, 29)]
     assert _apply(spark, ["abc", "125000", "125000.00", " 12.5 ", "1.234,50"], parse.parse_decimal) == [
         None, Decimal("125000.00"), Decimal("125000.00"), Decimal("12.50"), None]
-    assert _apply(spark, ["1.234", "1.23", "12345678901234567.00", "x"],
-                  lambda c: parse.is_valid_decimal(c, 18, 2)) == [False, True, False, False]
+    assert _apply(spark, ["1.234", "1.23", "12345678901234567.00", "x", "125000.000", "1234567890123456.5",
+                          "0001.5", " 7 "],
+                  lambda c: parse.is_valid_decimal(c, 18, 2)) == [False, True, False, False, False, True, True, True]
     assert _apply(spark, ["25", "25.0", "25.5", "99999", "abc"], parse.parse_smallint) == [25, 25, None, None, None]
     assert _apply(spark, ["2024-02-29 10:00:00", "2024-02-30 10:00:00", "31/12/2024 09:00", "yesterday"],
                   parse.parse_timestamp) == [dt.datetime(2024, 2, 29, 10), None, None, None]
