@@ -7,10 +7,11 @@ checkpointing progress under ``work_dir``; calling it again with the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kasira.functions import classify as cls
+from kasira.functions.calendar import epoch_micros
 from kasira.functions.parse import parse_rounded_decimal
 from kasira.plans import analytics
 from kasira.plans.feed import CLEAN_COLUMNS, clean_feed_rows
@@ -19,7 +20,14 @@ from kasira.plans.reports import money_sum
 from kasira.sources.extracts import FILE_ORDER, conform, null_if_token
 from kasira.sources.schemas import FEED, FRAUDS, TRANSACTIONS
 from kasira.sources.tables import VersionedTable
-from kasira.streaming.ingest import BATCH, KeyedDeltaLog, replace_groups, run_to_completion, stream_files
+from kasira.streaming.ingest import (
+    BATCH,
+    KeyedDeltaLog,
+    replace_groups,
+    replace_matching,
+    run_to_completion,
+    stream_files,
+)
 
 FACT_COLUMNS = [
     "transaction_id", "transaction_code", "account_id", "customer_id", "branch_id", "channel_id",
@@ -92,22 +100,52 @@ def stream_daily_totals(spark: SparkSession, txns_path: str, work_dir: str,
             F.count(F.lit(1)).alias("transaction_volume"), money_sum("amount").alias("total_transaction_value")
         )
         replace_groups(totals, batch_id, "transaction_date", touched, recomputed)
+        _maybe_compact(log, batch_id)
 
     run_to_completion(stream_files(spark, txns_path, max_files_per_trigger), handle, f"{work_dir}/_checkpoint")
     return totals.read()
 
 
+VELOCITY_SECONDS = 600
+HOUR_MICROS = 3600 * 1_000_000
+
+
+def _hour(ts: Column) -> Column:
+    return F.floor(epoch_micros(ts) / F.lit(HOUR_MICROS))
+
+
 def stream_velocity_alerts(spark: SparkSession, txns_path: str, work_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Burst alerts kept current per batch; the accounts a batch touches are recomputed."""
+    """Burst alerts kept current per batch, recomputing only the hours a batch can change.
+
+    A row at time t (new, or the version it replaces) changes only windows starting
+    in [t - 10 min, t]. Their (account, hour) buckets are recomputed from the current
+    rows of those hours and the following hour, so a busy account costs the hours
+    it was touched in, not its whole history.
+    """
     log = _fact_log(spark, work_dir)
     alerts = VersionedTable(spark, f"{work_dir}/velocity_alerts")
+    keys = {"account_id": F.col("account_id"), "_hour": _hour(F.col("transaction_at"))}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = _ingest(log, work_dir, batch, batch_id)
-        touched = _touched(log, delta, batch_id, "account_id")
-        current = log.current_where("account_id", touched)
-        replace_groups(alerts, batch_id, "account_id", touched, analytics.velocity_alerts(current))
+        changed = delta.select("account_id", "transaction_at")
+        prev = log.previous_versions(delta, batch_id)
+        if prev is not None:
+            changed = changed.unionByName(prev.select("account_id", "transaction_at"))
+        changed = changed.where(F.col("account_id").isNotNull() & F.col("transaction_at").isNotNull())
+        ts = F.col("transaction_at")
+        touched = changed.select(
+            "account_id",
+            F.explode(F.array(_hour(ts), _hour(ts - F.expr(f"INTERVAL {VELOCITY_SECONDS} SECONDS")))).alias("_hour"),
+        ).distinct()
+        needed = touched.select("account_id", F.explode(F.array(F.col("_hour"), F.col("_hour") + 1)).alias("_hour"))
+        current = log.current_matching(needed, keys)
+        recomputed = analytics.velocity_alerts(current).withColumn("_hour", _hour(F.col("window_start")))
+        recomputed = recomputed.join(touched, ["account_id", "_hour"], "left_semi").drop("_hour")
+        replace_matching(alerts, batch_id, touched,
+                         {"account_id": F.col("account_id"), "_hour": _hour(F.col("window_start"))}, recomputed)
+        _maybe_compact(log, batch_id)
 
     run_to_completion(stream_files(spark, txns_path, max_files_per_trigger), handle, f"{work_dir}/_checkpoint")
     return alerts.read()

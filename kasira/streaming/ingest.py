@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -99,20 +99,33 @@ class KeyedDeltaLog:
             return None
         return keep_last(versions, self.keys, (BATCH, SRC_FILE, SRC_ROW)).drop(BATCH, *FILE_ORDER)
 
-    def current_where(self, column: str, values: DataFrame) -> DataFrame | None:
-        """Current rows whose ``column`` is in ``values(column)``.
+    def current_matching(self, values: DataFrame, keys: dict[str, Column]) -> DataFrame | None:
+        """Current rows whose ``keys`` expressions equal some row of ``values`` (NULL equals NULL).
 
-        Keys with any version matching are found first, then only their versions
-        are deduplicated, so the result is exact even when a key's latest version
-        moved to another group.
+        ``keys`` maps each column of ``values`` to an expression over the log's rows.
+        Keys with any version matching are found first, then only their versions are
+        deduplicated, so the result is exact even when a key's latest version moved
+        to another group.
         """
         versions = self.versions()
         if versions is None:
             return None
-        wanted = values.select(F.col(column).alias("_v")).distinct()
-        candidates = versions.join(wanted, versions[column].eqNullSafe(wanted["_v"]), "left_semi")
-        cur = self.current(versions.join(candidates.select(*self.keys).distinct(), self.keys, "left_semi"))
-        return cur.join(wanted, cur[column].eqNullSafe(wanted["_v"]), "left_semi")
+        wanted = values.select(*[F.col(n).alias(f"_w_{n}") for n in keys]).distinct()
+
+        def matching(df: DataFrame) -> DataFrame:
+            tagged = df.select("*", *[expr.alias(f"_m_{n}") for n, expr in keys.items()])
+            cond = None
+            for n in keys:
+                c = tagged[f"_m_{n}"].eqNullSafe(wanted[f"_w_{n}"])
+                cond = c if cond is None else cond & c
+            return tagged.join(wanted, cond, "left_semi").drop(*[f"_m_{n}" for n in keys])
+
+        candidates = matching(versions).select(*self.keys).distinct()
+        return matching(self.current(versions.join(candidates, self.keys, "left_semi")))
+
+    def current_where(self, column: str, values: DataFrame) -> DataFrame | None:
+        """Current rows whose ``column`` is in ``values(column)``."""
+        return self.current_matching(values.select(column), {column: F.col(column)})
 
     def previous_versions(self, keys_df: DataFrame, before_batch: int) -> DataFrame | None:
         """The latest version before ``before_batch`` of each key in ``keys_df``."""
@@ -138,6 +151,12 @@ def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], Non
 def replace_groups(table: VersionedTable, batch_id: int, column: str, touched: DataFrame,
                    recomputed: DataFrame) -> None:
     """New version of a derived table: rows of untouched groups kept, touched groups replaced."""
+    replace_matching(table, batch_id, touched.select(column), {column: F.col(column)}, recomputed)
+
+
+def replace_matching(table: VersionedTable, batch_id: int, touched: DataFrame, keys: dict[str, Column],
+                     recomputed: DataFrame) -> None:
+    """New version of a derived table whose rows matching ``touched`` (by ``keys``) are replaced."""
     version = f"{batch_id:012d}"
     if table.is_published(version):
         return
@@ -145,7 +164,13 @@ def replace_groups(table: VersionedTable, batch_id: int, column: str, touched: D
     if current is None:
         new = recomputed
     else:
-        gone = touched.select(F.col(column).alias("_v")).distinct()
-        new = current.join(gone, current[column].eqNullSafe(gone["_v"]), "left_anti").unionByName(recomputed)
+        gone = touched.select(*[F.col(n).alias(f"_g_{n}") for n in keys]).distinct()
+        tagged = current.select("*", *[expr.alias(f"_k_{n}") for n, expr in keys.items()])
+        cond = None
+        for n in keys:
+            c = tagged[f"_k_{n}"].eqNullSafe(gone[f"_g_{n}"])
+            cond = c if cond is None else cond & c
+        kept = tagged.join(gone, cond, "left_anti").drop(*[f"_k_{n}" for n in keys])
+        new = kept.unionByName(recomputed)
     table.write(new, version)
     table.publish(version)
