@@ -85,7 +85,7 @@ def test_fraud_by_type_month_and_channel_rate(spark, root):
     ch = _pd(root, "bank_channels").drop_duplicates("channel_id", keep="last")
     ok = t[t.status == "SUCCESS"].merge(ch[["channel_id", "channel_name"]], on="channel_id")
     ok = ok.merge(f[f.confirmed][["transaction_id"]].assign(c=True), on="transaction_id", how="left")
-    ok["c"] = ok.c.fillna(False).astype(bool)
+    ok["c"] = ok.c.notna()
     want = [(int(c), n, len(x), int(x.c.sum()), x.c.sum() / len(x), x.amt[x.c].sum())
             for (c, n), x in ok.groupby(["channel_id", "channel_name"])]
     assert_same_rows(jobs.fraud_rate_by_channel(spark, root).collect(), want)
