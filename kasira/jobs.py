@@ -127,6 +127,11 @@ def digital_migration(spark: SparkSession, root: str) -> DataFrame:
     return reports.digital_migration(s.fact, s.dates, s.channels)
 
 
+def branch_digital_adoption(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return reports.branch_digital_adoption(s.fact, s.channels, s.branches)
+
+
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
     return reports.product_performance(s.fact, s.accounts)

@@ -79,15 +79,6 @@ def failed_values(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return stacked.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """``(key_value, child_rows)`` for non-NULL child values missing from the parent key."""
-    counts = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key_value")).agg(
-        F.count(F.lit(1)).alias("child_rows")
-    )
-    keys = parent.select(F.col(key).alias("key_value")).where(F.col("key_value").isNotNull())
-    return counts.join(keys, "key_value", "left_anti")
-
-
 def stacked_orphans(child: DataFrame, relations: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
     """Orphans of several foreign keys of one child table in one pass over the child.
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a query returns, used to test the Spark jobs.
+"""Expected-result SQL (DuckDB dialect) stating what a query returns, used to test the Spark jobs.
 
 Each ``sql/<name>.sql`` file computes the result of the job of the same name from
 the raw extracts, registered as views under their table names. Only queries

@@ -140,6 +140,29 @@ def digital_migration(fact: DataFrame, dates: DataFrame, channels: DataFrame) ->
     )
 
 
+def branch_digital_adoption(fact: DataFrame, channels: DataFrame, branches: DataFrame) -> DataFrame:
+    """Share of each booking branch's monthly transactions made on digital channels.
+
+    The fact is aggregated by (branch, month, channel) before the channel and
+    branch joins; transactions on unknown channels count in the total but not
+    as digital.
+    """
+    per = fact.groupBy("branch_id", cal.month_start(F.col("transaction_date")).alias("month_start"),
+                       "channel_id").agg(rows().alias("_vol"), money_sum("amount").alias("_val"))
+    flagged = per.join(channels.select("channel_id", "is_digital"), "channel_id", "left")
+    digital = F.coalesce(F.col("is_digital"), F.lit(False))
+    out = flagged.groupBy("branch_id", "month_start").agg(
+        F.sum("_vol").cast("long").alias("transaction_volume"),
+        F.sum(F.when(digital, F.col("_vol")).otherwise(0)).cast("long").alias("digital_volume"),
+        money_sum(F.when(digital, F.col("_val"))).alias("digital_value"),
+    )
+    out = out.join(branches.select("branch_id", "branch_name", "region"), "branch_id", "inner")
+    return out.select(
+        "branch_id", "branch_name", "region", "month_start", "transaction_volume", "digital_volume",
+        (F.col("digital_volume") / F.col("transaction_volume")).alias("digital_share"), "digital_value",
+    ).orderBy("branch_id", "month_start")
+
+
 def product_performance(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Average balance is per transaction: exact sum as double over the count of balances."""
     per = fact.groupBy("account_id").agg(

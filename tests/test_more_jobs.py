@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against pandas over the same files."""
+"""Queries without expected-result SQL, checked against pandas over the same files."""
 
 from __future__ import annotations
 
@@ -127,3 +127,17 @@ def test_feed_reports_use_the_first_row_per_id(spark, root):
               x.amount.sum() if x.amount.notna().any() else None, int(x.amount.isna().sum()))
              for k, x in f.groupby(["fd", "Channel", "TransactionType"], dropna=False)]
     assert_same_rows(jobs.feed_daily_totals(spark, root).collect(), daily)
+
+
+def test_branch_digital_adoption_adds_up(spark, root):
+    rows = jobs.branch_digital_adoption(spark, root).collect()
+    per_branch = {}
+    for r in rows:
+        assert 0 <= r.digital_volume <= r.transaction_volume
+        per_branch[r.branch_id] = per_branch.get(r.branch_id, 0) + r.transaction_volume
+    perf = {r.branch_id: r.transaction_volume for r in jobs.branch_performance(spark, root).collect()}
+    assert per_branch == perf
+    s = jobs.star(spark, root)
+    want = (s.fact.join(s.branches.select("branch_id"), "branch_id")
+            .join(s.channels.where("is_digital").select("channel_id"), "channel_id").count())
+    assert sum(r.digital_volume for r in rows) == want

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what the SQL computes over the same extracts."""
+"""Each job with expected-result SQL returns exactly what the SQL computes over the same extracts."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
+def test_job_matches_expected_sql(spark, sf001, duck, name):
     sql = oracle_queries()[name]
     expected_df = duck.execute(sql)
     expected_cols = [d[0] for d in expected_df.description]
