@@ -210,3 +210,49 @@ def _check_table(spark: SparkSession, x: Extracts, name: str, written: DataFrame
         "table_name": name, "row_count": row_count, "key_violations": key_violations,
         "orphan_rows": orphan_rows, "too_long_rows": too_long, "published": published,
     }
+
+
+class PublishedStar:
+    """The star as last published under a warehouse folder, with the same tables as ``loads.Star``.
+
+    Reports given these tables read the published Parquet files directly (the fact
+    is month-partitioned, so month filters prune files) and need no rebuild.
+    """
+
+    def __init__(self, spark: SparkSession, out_root: str):
+        self.spark = spark
+        self.out_root = out_root.rstrip("/")
+
+    def table(self, name: str) -> DataFrame:
+        df = VersionedTable(self.spark, f"{self.out_root}/{name}").read()
+        if df is None:
+            raise FileNotFoundError(f"{name} has no published version under {self.out_root}")
+        return df.drop(FACT_PARTITION) if name == "fact_transactions" else df
+
+    @property
+    def branches(self) -> DataFrame:
+        return self.table("dim_branches")
+
+    @property
+    def channels(self) -> DataFrame:
+        return self.table("dim_channels")
+
+    @property
+    def dates(self) -> DataFrame:
+        return self.table("dim_dates")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("dim_customers")
+
+    @property
+    def accounts(self) -> DataFrame:
+        return self.table("dim_accounts")
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.table("fact_transactions")
+
+    @property
+    def frauds(self) -> DataFrame:
+        return self.table("dim_frauds")

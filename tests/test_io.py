@@ -116,3 +116,18 @@ def test_ensure_table_creates_an_empty_published_version_once(spark, scratch):
     table.write(spark.range(2), "20260101T000000")
     table.publish("20260101T000000")
     assert ensure_table(spark, f"{scratch}/e", spark.range(1).schema).read().count() == 2
+
+
+def test_published_star_serves_the_built_tables(spark, sf001, scratch):
+    from kasira.plans import loads
+    from kasira.sources.extracts import Extracts
+
+    summary = {r.table_name: r for r in warehouse.build_warehouse(spark, sf001, f"{scratch}/w").collect()}
+    published = warehouse.PublishedStar(spark, f"{scratch}/w")
+    built = loads.Star(Extracts(spark, sf001))
+    for name, row in summary.items():
+        if row.published:
+            assert_same_rows(published.table(name).collect(), built.table(name).collect(), name)
+        else:
+            with pytest.raises(FileNotFoundError):
+                published.table(name)
