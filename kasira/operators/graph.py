@@ -2,8 +2,10 @@
 
 Nodes (for example accounts) are linked when they share a token (a device or an
 address). Every node starts with its own id as label; each round, a token takes
-the smallest label of its nodes and each node the smallest label of its tokens.
-When no label changes, every node carries the smallest node id of its component.
+the smallest label of its nodes, each node the smallest label of its tokens, and
+then the label of its label (pointer jumping), so a chain of n nodes needs about
+log n rounds instead of n. When no label changes, every node carries the
+smallest node id of its component.
 
 Each round is two aggregations with partial aggregation, so a token shared by a
 huge number of nodes is reduced per task before the shuffle. Labels are
@@ -31,9 +33,16 @@ def connected_components(edges: DataFrame, node: str = "node", token: str = "tok
     for _ in range(max_rounds):
         token_min = e.join(labels, "n").groupBy("t").agg(F.min("label").alias("tl"))
         node_min = e.join(token_min, "t").groupBy("n").agg(F.min("tl").alias("nl"))
-        updated = labels.join(node_min, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"),
+        hop = labels.join(node_min, "n", "left").select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+        )
+        # Pointer jumping: take the label of the label, halving path lengths each round.
+        parent = hop.select(F.col("n").alias("_p"), F.col("label").alias("_pl"))
+        jumped = hop.join(parent, hop["label"] == parent["_p"], "left").select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+        )
+        updated = jumped.join(labels.select("n", F.col("label").alias("_old")), "n").select(
+            "n", "label", (F.col("label") < F.col("_old")).alias("_changed")
         ).checkpoint()
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")

@@ -141,3 +141,29 @@ def test_branch_digital_adoption_adds_up(spark, root):
     want = (s.fact.join(s.branches.select("branch_id"), "branch_id")
             .join(s.channels.where("is_digital").select("channel_id"), "channel_id").count())
     assert sum(r.digital_volume for r in rows) == want
+
+
+def test_device_account_clusters_match_union_find(spark, root):
+    f = _feed(root)
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for col, tag in (("DeviceID", "d:"), ("IPAddress", "i:")):
+        for acct, tok in f[f.AccountID.notna() & f[col].notna()][["AccountID", col]].itertuples(index=False):
+            a, b = find(("a", acct)), find(("t", tag + tok))
+            if a != b:
+                parent[a] = b
+    groups = {}
+    for node in list(parent):
+        if node[0] == "a":
+            groups.setdefault(find(node), []).append(node[1])
+    want = []
+    for members in groups.values():
+        if len(members) >= 2:
+            want += [(m, min(members), len(members)) for m in members]
+    assert_same_rows(jobs.device_account_clusters(spark, root).collect(), want)

@@ -106,6 +106,17 @@ def test_connected_components_match_union_find(spark):
     assert got["h"] == got["i"] == got["AA"] == ("AA", 3)  # binary order: upper case first
 
 
+def test_connected_components_on_a_long_chain(spark):
+    # A chain n0 - t0 - n1 - t1 - ... of 300 nodes, ids decreasing along the chain.
+    edges = []
+    for i in range(300):
+        edges.append((f"n{999 - i:04d}", f"t{i}"))
+        edges.append((f"n{999 - i - 1:04d}", f"t{i}"))
+    comps = connected_components(spark.createDataFrame(edges, "node string, token string"), max_rounds=30)
+    got = {(r.component, r.component_size) for r in comps.collect()}
+    assert got == {("n0699", 301)}
+
+
 def test_upsert_replaces_matching_keys_and_is_idempotent(spark):
     target = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int")
     updates = spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int")
