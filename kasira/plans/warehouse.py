@@ -52,6 +52,18 @@ def version_name(loaded_at: datetime) -> str:
     return loaded_at.strftime("%Y%m%dT%H%M%S")
 
 
+def _write_fact(table: VersionedTable, df: DataFrame, version: str) -> None:
+    """Write the fact partitioned by month, clustered so each task writes one or two months.
+
+    Without clustering every task writes a file into every month it holds
+    (tasks x months small files); range-partitioning on (month, id) gives each
+    task a contiguous slice, so the file count stays near tasks + months.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    monthly = month_partition(df, "transaction_date", FACT_PARTITION)
+    table.write(monthly.repartitionByRange(parts, FACT_PARTITION, "transaction_id"), version, [FACT_PARTITION])
+
+
 def _too_long_rows(raw: DataFrame, widths: dict[str, int]) -> int:
     cond = None
     for col, width in widths.items():
@@ -101,7 +113,7 @@ def build_warehouse(
             continue
         df = star.table(name)
         if name == "fact_transactions":
-            table.write(month_partition(df, "transaction_date", FACT_PARTITION), version, [FACT_PARTITION])
+            _write_fact(table, df, version)
         else:
             table.write(df, version)
         written = _read_version(table, name, version)
@@ -142,7 +154,7 @@ def refresh_table(
         return _read_version(table, name, version), {f.name: saved[f.name] for f in SUMMARY_SCHEMA.fields}
     df = star.table(name)
     if name == "fact_transactions":
-        table.write(month_partition(df, "transaction_date", FACT_PARTITION), version, [FACT_PARTITION])
+        _write_fact(table, df, version)
     else:
         table.write(df, version)
     written = _read_version(table, name, version)
