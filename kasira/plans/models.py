@@ -47,14 +47,15 @@ def _log1p(c: Column) -> Column:
 
 
 def _classifier(categorical: list[str], numeric: list[str], label: str, reg: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    # One indexer for all categorical columns: a single pass over the data to fit.
+    indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
                             outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol="_weight",
-                            regParam=reg, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, lr])
+                            regParam=reg, elasticNetParam=0.0, maxIter=50, tol=1e-5)
+    return Pipeline(stages=[indexer, encoder, assembler, scaler, lr])
 
 
 def _balanced(train: DataFrame, label: str) -> DataFrame:
