@@ -1,0 +1 @@
+"""Column -> Column helpers built only from Spark's built-in functions."""
