@@ -274,6 +274,11 @@ def business_code_format(spark: SparkSession, root: str) -> DataFrame:
     return quality.business_code_format(s.customers, s.fact)
 
 
+def account_branch_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return quality.account_branch_mismatch(s.accounts, s.customers, s.branches)
+
+
 def dedupe_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.dedupe_conflicts(Extracts(spark, root))
 

@@ -139,3 +139,23 @@ def business_code_format(customers: DataFrame, fact: DataFrame) -> DataFrame:
                       F.explode(pairs).alias("_c")).select("table_name", "entity_id", "_c.*")
     both = cust.unionByName(txn)
     return both.where(F.col("actual").isNotNull() & ~F.col("actual").eqNullSafe(F.col("expected")))
+
+
+def account_branch_mismatch(accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Accounts booked at a branch other than their owner's home branch, per region of the account's branch.
+
+    Only accounts whose owner is a known customer with a home branch are judged;
+    ``accounts`` counts them and ``mismatched`` those whose branch differs. Both
+    sides have one row per key, so the joins carry no skew.
+    """
+    owned = accounts.select("account_id", "customer_id", F.col("branch_id").alias("account_branch")).join(
+        customers.where(F.col("branch_id").isNotNull()).select("customer_id", F.col("branch_id").alias("home_branch")),
+        "customer_id", "inner",
+    )
+    tagged = owned.join(branches.select(F.col("branch_id").alias("account_branch"), "region"), "account_branch", "left")
+    differs = ~F.col("account_branch").eqNullSafe(F.col("home_branch"))
+    out = tagged.groupBy("region").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(differs).alias("mismatched"),
+    )
+    return out.withColumn("mismatch_rate", F.col("mismatched") / F.col("accounts"))

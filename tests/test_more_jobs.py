@@ -167,3 +167,17 @@ def test_device_account_clusters_match_union_find(spark, root):
         if len(members) >= 2:
             want += [(m, min(members), len(members)) for m in members]
     assert_same_rows(jobs.device_account_clusters(spark, root).collect(), want)
+
+
+def test_account_branch_mismatch(spark, root):
+    a = _pd(root, "bank_accounts")
+    a = a[a.account_id.notna()].drop_duplicates("account_id", keep="last")
+    c = _pd(root, "bank_customers")
+    c = c[c.customer_id.notna()].drop_duplicates("customer_id", keep="last")
+    b = _pd(root, "bank_branches").drop_duplicates("branch_id", keep="last")[["branch_id", "region"]]
+    j = a.merge(c[c.branch_id.notna()][["customer_id", "branch_id"]], on="customer_id", suffixes=("", "_home"))
+    j = j.merge(b, on="branch_id", how="left")
+    j["diff"] = j.branch_id != j.branch_id_home
+    want = [(None if pd.isna(r) else r, len(x), int(x["diff"].sum()), x["diff"].sum() / len(x))
+            for r, x in j.groupby("region", dropna=False)]
+    assert_same_rows(jobs.account_branch_mismatch(spark, root).collect(), want)
