@@ -131,3 +131,19 @@ def test_published_star_serves_the_built_tables(spark, sf001, scratch):
         else:
             with pytest.raises(FileNotFoundError):
                 published.table(name)
+
+
+def test_star_tables_survive_a_csv_round_trip(spark, sf001, scratch):
+    from kasira.plans import exports, loads
+    from kasira.sources.extracts import Extracts
+
+    star = loads.Star(Extracts(spark, sf001))
+    names = ["dim_branches", "dim_channels", "dim_dates", "dim_customers", "dim_accounts", "fact_transactions",
+             "dim_frauds"]
+    tables = {n: star.table(n).cache() for n in names}
+    paths = exports.export_tables_csv(tables, f"{scratch}/csv")
+    back = exports.read_back_csv(spark, tables, paths)
+    for n in names:
+        assert back[n].schema.simpleString() == tables[n].schema.simpleString()
+        assert back[n].exceptAll(tables[n]).count() == 0 and tables[n].exceptAll(back[n]).count() == 0, n
+        tables[n].unpersist()
