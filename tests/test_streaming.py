@@ -81,3 +81,20 @@ def test_compacted_log_gives_the_same_table(spark, sf001, scratch, batch_fact):
     from kasira.streaming.ingest import KeyedDeltaLog
 
     assert KeyedDeltaLog(spark, f"{scratch}/c/fact_log", ["transaction_id"]).snapshots.current_version() is not None
+
+
+def test_streams_follow_corrections_that_move_rows(spark, data_dir, scratch):
+    """The odd tables hold corrections that change a transaction's account, time and date."""
+    from pyspark.sql import functions as F
+
+    odd = data_dir / "odd"
+    if not odd.exists():
+        pytest.skip("no odd tables")
+    folder = f"{scratch}/txns"
+    _split(f"{odd}/bank_txns.parquet", folder, 4)
+    fact = loads.build_fact_transactions(Extracts(spark, str(odd))("bank_txns")).drop("etl_loaded_at")
+    alerts = flows.stream_velocity_alerts(spark, folder, f"{scratch}/v", max_files_per_trigger=1)
+    assert_same_rows(alerts.collect(), analytics.velocity_alerts(fact).collect())
+    totals = flows.stream_daily_totals(spark, folder, f"{scratch}/t", max_files_per_trigger=1)
+    want = fact.groupBy("transaction_date").agg(F.count(F.lit(1)), F.sum("amount"))
+    assert_same_rows(totals.collect(), want.collect())
