@@ -81,6 +81,12 @@ def _summary_path(out_root: str, name: str, version: str) -> str:
     return f"{out_root}/_reports/{name}/{version}/summary"
 
 
+def _save_summary(spark: SparkSession, out_root: str, name: str, version: str, row: dict) -> None:
+    spark.createDataFrame([row], SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        _summary_path(out_root, name, version)
+    )
+
+
 def _saved_summary(spark: SparkSession, out_root: str, name: str, version: str) -> dict | None:
     try:
         rows = spark.read.json(_summary_path(out_root, name, version)).collect()
@@ -106,9 +112,13 @@ def build_warehouse(
     for name in STAR_ORDER:
         table = VersionedTable(spark, f"{out_root}/{name}")
         saved = _saved_summary(spark, out_root, name, version)
-        if saved is not None and (table.is_published(version) or not saved["published"]):
-            # Finished in an earlier run with the same arguments: reuse it as it stands.
+        if table.is_published(version) or (saved is not None and not saved["published"]):
+            # Finished in an earlier run with the same arguments: a published version is never
+            # rewritten; its summary is reused, or recomputed from its files if it is missing.
             built[name] = _read_version(table, name, version)
+            if saved is None:
+                saved = _check_table(spark, x, name, built[name], built, out_root, version)
+                _save_summary(spark, out_root, name, version, saved)
             summary.append({f.name: saved[f.name] for f in SUMMARY_SCHEMA.fields})
             continue
         df = star.table(name)
@@ -119,11 +129,10 @@ def build_warehouse(
         written = _read_version(table, name, version)
         built[name] = written
         row = _check_table(spark, x, name, written, built, out_root, version)
+        # The summary is saved before publishing, so a stop in between is resumed by publishing.
+        _save_summary(spark, out_root, name, version, row)
         if row["published"]:
             table.publish(version)
-        spark.createDataFrame([row], SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            _summary_path(out_root, name, version)
-        )
         summary.append(row)
         if row["published"] and on_published is not None:
             on_published(name)
@@ -149,9 +158,12 @@ def refresh_table(
     version = version_name(loaded_at)
     table = VersionedTable(spark, f"{out_root}/{name}")
     saved = _saved_summary(spark, out_root, name, version)
-    if saved is not None and table.is_published(version):
+    if table.is_published(version):
         # Published by an earlier run with the same load time: never rewrite a live version.
-        return _read_version(table, name, version), {f.name: saved[f.name] for f in SUMMARY_SCHEMA.fields}
+        written = _read_version(table, name, version)
+        if saved is None:
+            return written, {"table_name": name, "published": True}
+        return written, {f.name: saved[f.name] for f in SUMMARY_SCHEMA.fields}
     df = star.table(name)
     if name == "fact_transactions":
         _write_fact(table, df, version)
@@ -160,11 +172,9 @@ def refresh_table(
     written = _read_version(table, name, version)
     parents = {parent: star.table(parent) for child, _, parent, _ in FOREIGN_KEYS if child == name}
     row = _check_table(spark, x, name, written, {**parents, name: written}, out_root, version)
+    _save_summary(spark, out_root, name, version, row)
     if row["published"]:
         table.publish(version)
-    spark.createDataFrame([row], SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").json(
-        _summary_path(out_root, name, version)
-    )
     log.info("refresh of %s: %s", name, row)
     return written, row
 
