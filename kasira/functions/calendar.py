@@ -36,18 +36,22 @@ def iso_year(d: Column) -> Column:
 
 
 def month_name(month: Column) -> Column:
+    """Indonesian month name of a month number 1-12."""
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month.cast("int"))
 
 
 def day_name(iso_day: Column) -> Column:
+    """Indonesian day name of an ISO weekday 1-7."""
     return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), iso_day.cast("int"))
 
 
 def is_weekend(d: Column) -> Column:
+    """TRUE on Saturday and Sunday."""
     return iso_weekday(d) >= 6
 
 
 def month_start(d: Column) -> Column:
+    """First day of the date's month."""
     return F.trunc(d, "month")
 
 

@@ -60,6 +60,7 @@ def int_flag(value: Column) -> Column:
 
 
 def credit_score_segment(score: Column) -> Column:
+    """<580 Poor, <670 Fair, <740 Good, <800 Very Good, else (NULL too) Exceptional."""
     return band(
         score,
         [("<", 580, "Poor"), ("<", 670, "Fair"), ("<", 740, "Good"), ("<", 800, "Very Good")],
@@ -68,6 +69,7 @@ def credit_score_segment(score: Column) -> Column:
 
 
 def salary_segment(salary: Column) -> Column:
+    """<5M Low, <15M Lower Middle, <30M Middle, <50M Upper Middle, else (NULL too) High."""
     return band(
         salary,
         [("<", 5_000_000, "Low"), ("<", 15_000_000, "Lower Middle"), ("<", 30_000_000, "Middle"),
@@ -82,6 +84,7 @@ def age_group(age: Column) -> Column:
 
 
 def balance_segment(balance: Column) -> Column:
+    """=0 Zero, <50,000 Low (negatives too), <100,000 Medium, <150,000 High, else Very High."""
     return band(
         balance,
         [("=", 0, "Zero"), ("<", 50_000, "Low"), ("<", 100_000, "Medium"), ("<", 150_000, "High")],
@@ -123,14 +126,17 @@ CHANNEL_CATEGORIES = {
 
 
 def account_type(product_name: Column) -> Column:
+    """TABUNGAN, DEPOSITO or GIRO by the product name's token, else the text 'NULL'."""
     return classify_contains(product_name, ACCOUNT_TYPE_RULES)
 
 
 def branch_type(branch_code: Column) -> Column:
+    """KCU, KK or KCP by the branch code's token, else the text 'NULL'."""
     return classify_contains(branch_code, BRANCH_TYPE_RULES)
 
 
 def channel_code(channel_name: Column) -> Column:
+    """Channel code from the exact channel name, else the text 'NULL'."""
     return map_values(channel_name, CHANNEL_CODES)
 
 

@@ -84,8 +84,10 @@ def parse_whole(col: Column, type_name: str, low: int, high: int) -> Column:
 
 
 def parse_smallint(col: Column) -> Column:
+    """A whole number as smallint; fractions and out-of-range values are NULL."""
     return parse_whole(col, "smallint", -32768, 32767)
 
 
 def parse_int(col: Column) -> Column:
+    """A whole number as int; fractions and out-of-range values are NULL."""
     return parse_whole(col, "int", -2147483648, 2147483647)

@@ -124,4 +124,5 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union of DataFrames with the same columns, matched by name."""
     return _union_all(parts)

@@ -81,6 +81,7 @@ def customer_360(customers: DataFrame, accounts: DataFrame, fact: DataFrame, lab
 
 
 def account_monthly_summary(fact: DataFrame) -> DataFrame:
+    """Per account and month: count, incoming and outgoing value (0 when none) and net flow."""
     out_flag = is_outgoing(F.col("transaction_type"))
     zero = F.lit(0).cast("decimal(28,2)")
     agg = fact.where(F.col("account_id").isNotNull()).groupBy(
@@ -123,6 +124,7 @@ def channel_failure_rate(fact: DataFrame) -> DataFrame:
 
 
 def hourly_activity_profile(fact: DataFrame) -> DataFrame:
+    """Volume and value by ISO weekday and hour of the transaction time."""
     ts = F.col("transaction_at")
     return fact.where(ts.isNotNull()).groupBy(
         (F.weekday(ts) + 1).cast("int").alias("day_of_week"), F.hour(ts).cast("int").alias("hour")
@@ -145,6 +147,7 @@ def weekend_holiday_volume(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def transaction_type_mix_monthly(fact: DataFrame) -> DataFrame:
+    """Monthly volume and value per type with its share of the month's volume."""
     agg = fact.groupBy(cal.month_start(F.col("transaction_date")).alias("month_start"), "transaction_type").agg(
         rows().alias("transaction_volume"), money_sum("amount").alias("transaction_value")
     )
@@ -153,6 +156,7 @@ def transaction_type_mix_monthly(fact: DataFrame) -> DataFrame:
 
 
 def currency_exposure(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts with transactions, volume and value per account currency and type."""
     per = fact.groupBy("account_id").agg(rows().alias("_vol"), money_sum("amount").alias("_val"))
     joined = per.join(accounts.select("account_id", "currency", "account_type"), "account_id", "inner")
     return joined.groupBy("currency", "account_type").agg(
@@ -190,6 +194,7 @@ ACTIVITY_YEARS = (2023, 2024, 2025)
 
 def registration_cohort_activity(customers: DataFrame, fact: DataFrame,
                                  years: tuple[int, ...] = ACTIVITY_YEARS) -> DataFrame:
+    """Share of each registration-year cohort with transactions in each activity year."""
     cohorts = customers.where(F.col("registration_date").isNotNull()).select(
         "customer_id", F.year("registration_date").cast("int").alias("cohort_year")
     )
@@ -210,6 +215,7 @@ def registration_cohort_activity(customers: DataFrame, fact: DataFrame,
 
 
 def branch_customer_mix(customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Customers per home branch and segment, with branch name and region when known."""
     counts = customers.groupBy("branch_id", "segment").agg(F.count(F.lit(1)).alias("customers"))
     return counts.join(branches.select("branch_id", "branch_name", "region"), "branch_id", "left").select(
         "branch_id", "branch_name", "region", "segment", "customers"
@@ -217,6 +223,7 @@ def branch_customer_mix(customers: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def product_holding_matrix(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Customers per combination of held account families (savings, current, deposit)."""
     held = accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         *[F.max(F.col("account_type") == t).alias(f"has_{t.lower()}") for t in ("TABUNGAN", "GIRO", "DEPOSITO")]
     )
@@ -301,6 +308,7 @@ def late_arrivals_report(raw_txns: DataFrame, max_delay_hours: int = 24) -> Data
 
 
 def branch_monthly_growth(fact: DataFrame, branches: DataFrame) -> DataFrame:
+    """Monthly value per booking branch with growth against the branch's previous month."""
     per = fact.groupBy("branch_id", cal.month_start(F.col("transaction_date")).alias("month_start")).agg(
         money_sum("amount").alias("total_value")
     )
@@ -336,6 +344,7 @@ def account_running_net_flow(fact: DataFrame) -> DataFrame:
 
 
 def age_group_activity(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers, volume and value per age band of the transacting customers."""
     per = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         rows().alias("_vol"), money_sum("amount").alias("_val")
     )

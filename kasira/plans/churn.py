@@ -16,6 +16,7 @@ def _rates(churn: DataFrame, *keys: str, extra=()) -> DataFrame:
 
 
 def churn_rate_by_age_products(churn: DataFrame) -> DataFrame:
+    """Customers, exits and churn rate per age band and number of products."""
     return _rates(churn, "age_group", "num_of_products")
 
 
@@ -25,6 +26,7 @@ def churn_by_geography_gender(churn: DataFrame) -> DataFrame:
 
 
 def churn_by_credit_activity(churn: DataFrame) -> DataFrame:
+    """Churn rate and mean balance per credit-score band and active-member flag."""
     out = _rates(churn, "credit_score_segment", "is_active_member",
                  extra=[F.sum("balance").alias("_bal"), F.count("balance").alias("_nbal")])
     mean = F.when(F.col("_nbal") > 0, F.col("_bal").cast("double") / F.col("_nbal"))

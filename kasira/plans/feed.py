@@ -85,6 +85,7 @@ def feed_load_audit(raw: DataFrame, source_table: str = "trx_feed", target_table
 
 
 def feed_device_sharing(feed: DataFrame, min_accounts: int = 3) -> DataFrame:
+    """Devices used by at least ``min_accounts`` accounts, with activity span."""
     f = feed.where(F.col("device_id").isNotNull() & F.col("account_id").isNotNull())
     return f.groupBy("device_id").agg(
         F.countDistinct("account_id").alias("accounts"),
@@ -95,6 +96,7 @@ def feed_device_sharing(feed: DataFrame, min_accounts: int = 3) -> DataFrame:
 
 
 def feed_login_risk(feed: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """Accounts with rows after more than ``max_attempts`` login attempts."""
     risky = F.col("login_attempts") > max_attempts
     per = feed.groupBy("account_id").agg(
         F.count_if(risky).alias("risky_transactions"),
@@ -107,6 +109,7 @@ def feed_login_risk(feed: DataFrame, max_attempts: int = 3) -> DataFrame:
 
 
 def feed_daily_totals(feed: DataFrame) -> DataFrame:
+    """Rows, amount and unparsed amounts per feed date, channel and type."""
     return feed.groupBy(
         F.to_date(F.col("transaction_date")).alias("feed_date"), "channel", "transaction_type"
     ).agg(

@@ -37,6 +37,7 @@ def _with_flags(fact: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fraud_rate_by_channel(fact: DataFrame, channels: DataFrame, labels: DataFrame) -> DataFrame:
+    """Confirmed-fraud share and value among successful transactions per channel."""
     ok = fact.where(F.col("status") == "SUCCESS").select("transaction_id", "channel_id", "amount")
     flagged = _with_flags(ok, labels)
     per = flagged.groupBy("channel_id").agg(
@@ -53,6 +54,7 @@ def fraud_rate_by_channel(fact: DataFrame, channels: DataFrame, labels: DataFram
 
 
 def fraud_by_type_month(labels: DataFrame, fact: DataFrame) -> DataFrame:
+    """Confirmed cases, value and mean unrounded score per fraud type and month."""
     confirmed = labels.where(F.col("confirmed")).select("transaction_id", "fraud_type", "score")
     joined = confirmed.join(fact.select("transaction_id", "transaction_date", "amount"), "transaction_id", "inner")
     return joined.groupBy(cal.month_start(F.col("transaction_date")).alias("month_start"), "fraud_type").agg(
@@ -63,6 +65,7 @@ def fraud_by_type_month(labels: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def fraud_by_region(fact: DataFrame, branches: DataFrame, labels: DataFrame) -> DataFrame:
+    """Transactions, confirmed fraud, fraud value and rate per branch region."""
     flagged = _with_flags(fact.select("transaction_id", "branch_id", "amount"), labels)
     per = flagged.groupBy("branch_id").agg(
         rows().alias("_n"),
@@ -79,6 +82,7 @@ def fraud_by_region(fact: DataFrame, branches: DataFrame, labels: DataFrame) ->
 
 
 def fraud_level_precision(labels: DataFrame) -> DataFrame:
+    """Labels and confirmed labels per level of the unrounded score."""
     per = labels.groupBy(cls.fraud_level(F.col("score")).alias("fraud_level")).agg(
         rows().alias("labels"), F.count_if(F.col("confirmed")).alias("confirmed")
     )

@@ -34,6 +34,7 @@ def loaded_at_col(loaded_at: datetime | None) -> Column:
 
 
 def as_of_col(as_of: date | None) -> Column:
+    """The reference date as a date literal; today when None."""
     if as_of is None:
         return F.current_date()
     return F.expr(f"DATE'{as_of.isoformat()}'")
@@ -44,6 +45,7 @@ def _latest(raw: DataFrame, key: str) -> DataFrame:
 
 
 def build_dim_branches(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
+    """Branch dimension: branch type from the code, typed open date and flag, load stamp."""
     b = _latest(raw, "branch_id")
     return b.select(
         "branch_id", "branch_code", "branch_name", "city", "province", "region",
@@ -76,6 +78,7 @@ def build_dim_dates(raw: DataFrame) -> DataFrame:
 def build_dim_customers(
     raw: DataFrame, as_of: date | None = DEFAULT_AS_OF, loaded_at: datetime | None = DEFAULT_LOADED_AT
 ) -> DataFrame:
+    """Customer dimension: typed dates and flag, age at ``as_of``, score and salary bands."""
     c = _latest(raw, "customer_id")
     birth = parse_date(F.col("birth_date"))
     return c.select(
@@ -94,6 +97,7 @@ def build_dim_customers(
 
 
 def build_dim_accounts(raw: DataFrame) -> DataFrame:
+    """Account dimension: account type from the product name, typed dates."""
     a = _latest(raw, "account_id")
     return a.select(
         "account_id", "account_no",
@@ -123,6 +127,7 @@ def typed_transactions(rows: DataFrame) -> list[Column]:
 
 
 def build_fact_transactions(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
+    """Transaction fact: one typed row per id with the yyyyMMdd date key and load stamp."""
     t = _latest(raw, "transaction_id")
     return t.select(*typed_transactions(t), loaded_at_col(loaded_at).alias("etl_loaded_at"))
 
@@ -159,6 +164,7 @@ CHURN_NAMES = {
 
 
 def build_churn_clean(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
+    """Churn table: snake_case names, integer flags as booleans, three bands, load stamp."""
     renamed = raw.drop("RowNumber").withColumnsRenamed(CHURN_NAMES)
     c = _latest(renamed, "customer_id")
     return c.select(

@@ -29,12 +29,14 @@ TEST_MODULUS = 5
 
 @dataclass
 class Scored:
+    """Scores of a fitted classifier with its test-split ROC AUC and saved model path."""
     scores: DataFrame
     test_auc: float
     model_path: str
 
 
 def split_col(id_col: str) -> Column:
+    """'test' for ids divisible by the test modulus, else 'train'."""
     return F.when(F.pmod(F.col(id_col), F.lit(TEST_MODULUS)) == 0, "test").otherwise("train")
 
 
@@ -112,6 +114,7 @@ def fraud_features(fact: DataFrame, accounts: DataFrame, customers: DataFrame, c
 
 def fraud_classifier(fact: DataFrame, accounts: DataFrame, customers: DataFrame, channels: DataFrame,
                      labels: DataFrame, model_path: str) -> Scored:
+    """Fit a fraud model on the train split and score every transaction."""
     data = fraud_features(fact, accounts, customers, channels, labels)
     categorical = ["transaction_type", "channel_key", "hour", "weekday", "account_type", "currency",
                    "segment", "status"]
@@ -120,6 +123,7 @@ def fraud_classifier(fact: DataFrame, accounts: DataFrame, customers: DataFrame,
 
 
 def churn_features(churn: DataFrame) -> DataFrame:
+    """Model features of churn records with a known exit label."""
     c = churn.where(F.col("exited").isNotNull())
     age = _num(F.col("age"))
     return c.select(
@@ -140,6 +144,7 @@ def churn_features(churn: DataFrame) -> DataFrame:
 
 
 def churn_classifier(churn: DataFrame, model_path: str) -> Scored:
+    """Fit a churn model on the train split and score every labelled record."""
     data = churn_features(churn)
     categorical = ["geo", "sex", "products", "active", "card"]
     numeric = ["age", "age_sq", "credit_score", "tenure", "log_balance", "zero_balance", "salary"]
@@ -147,6 +152,7 @@ def churn_classifier(churn: DataFrame, model_path: str) -> Scored:
 
 
 def customer_features(customers: DataFrame, accounts: DataFrame, fact: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
+    """Per-customer activity and profile features for segmentation."""
     tx = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").alias("value"),

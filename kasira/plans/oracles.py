@@ -13,4 +13,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def oracle_queries() -> dict[str, str]:
+    """Job name -> expected-result SQL, from the ``sql`` folder."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

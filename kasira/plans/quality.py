@@ -61,11 +61,13 @@ def _tagged(df: DataFrame, table: str) -> DataFrame:
 
 
 def check_primary_keys(x: Extracts) -> DataFrame:
+    """Raw keys that are NULL or repeated, per extract."""
     parts = [_tagged(checks.repeated_or_null_keys(x(t), key), t) for t, key in RAW_KEYS.items()]
     return checks.union_all(parts)
 
 
 def check_required_columns(x: Extracts) -> DataFrame:
+    """NULL and total row counts of every required column."""
     parts = []
     for t, key in RAW_KEYS.items():
         cols = [key, *REQUIRED_EXTRA.get(t, [])]
@@ -74,16 +76,19 @@ def check_required_columns(x: Extracts) -> DataFrame:
 
 
 def check_widths(x: Extracts) -> DataFrame:
+    """Distinct over-wide text values per extract column."""
     parts = [_tagged(checks.too_long_values(x(t), widths), t) for t, widths in WIDTHS.items()]
     return checks.union_all(parts)
 
 
 def check_casts(x: Extracts) -> DataFrame:
+    """Distinct staged values a strict load cannot convert, per extract column."""
     parts = [_tagged(checks.failed_values(x(t), rules), t) for t, rules in cast_rules().items()]
     return checks.union_all(parts)
 
 
 def dedupe_conflicts(x: Extracts) -> DataFrame:
+    """Keys whose repeated raw rows differ in some column, per extract."""
     parts = []
     for t, key in RAW_KEYS.items():
         cols = [f.name for f in STAGING[t].fields]
@@ -92,6 +97,7 @@ def dedupe_conflicts(x: Extracts) -> DataFrame:
 
 
 def check_account_no_unique(accounts: DataFrame) -> DataFrame:
+    """Account numbers held by two or more accounts, with the sorted account ids."""
     dup = checks.duplicate_values(accounts, "account_no", "account_id")
     return dup.select("account_no", F.col("owner_count").alias("account_count"), F.col("owners").alias("account_ids"))
 
@@ -109,6 +115,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def balance_after_mismatch(fact: DataFrame) -> DataFrame:
+    """Transactions whose stored balance_after differs from the expected one."""
     f = fact.where(
         F.col("balance_before").isNotNull() & F.col("amount").isNotNull() & F.col("balance_after").isNotNull()
     )

@@ -27,6 +27,7 @@ def money_sum(col: str | Column) -> Column:
 
 
 def rows() -> Column:
+    """Row count of a group."""
     return F.count(F.lit(1))
 
 
@@ -41,6 +42,7 @@ def _dated(fact: DataFrame, dates: DataFrame, *extra_keys: str) -> DataFrame:
 
 
 def daily_transactions(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Volume and value per calendar date with rows."""
     return _dated(fact, dates).select(
         "full_date",
         F.col("_vol").alias("transaction_volume"),
@@ -111,6 +113,7 @@ def branch_performance(fact: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def region_performance(fact: DataFrame, branches: DataFrame) -> DataFrame:
+    """Volume and value per region of the booking branch."""
     per = _by(fact, "branch_id")
     return per.join(branches.select("branch_id", "region"), "branch_id", "inner").groupBy("region").agg(
         F.sum("_vol").cast("long").alias("transaction_volume"),
@@ -129,6 +132,7 @@ def channel_usage(fact: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def digital_migration(fact: DataFrame, dates: DataFrame, channels: DataFrame) -> DataFrame:
+    """Monthly volume and value split by the built digital flag."""
     d = _dated(fact, dates, "channel_id")
     d = d.join(channels.select("channel_id", "is_digital"), "channel_id", "inner")
     out = d.groupBy("year", "month", "month_name", "is_digital").agg(
@@ -186,6 +190,7 @@ def product_performance(fact: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def fraud_watchlist(frauds: DataFrame) -> DataFrame:
+    """Confirmed fraud labels, highest rounded score first."""
     return frauds.where(F.col("is_fraud")).select(
         "transaction_id", "transaction_code", "fraud_type", "fraud_score", "fraud_level", "flagged_at"
     ).orderBy(F.col("fraud_score").desc_nulls_first(), "transaction_id")

@@ -21,12 +21,14 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_branch_month(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog++ estimate of distinct customers per branch and month."""
     return fact.groupBy("branch_id", cal.month_start(F.col("transaction_date")).alias("month_start")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
     )
 
 
 def approx_amount_percentiles_by_channel(fact: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Approximate 50th, 90th and 99th amount percentiles per channel."""
     q = F.percentile_approx(F.col("amount"), [0.5, 0.9, 0.99], accuracy)
     per = fact.where(F.col("amount").isNotNull()).groupBy("channel_id").agg(q.alias("_q"))
     return per.select(

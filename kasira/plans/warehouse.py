@@ -49,6 +49,7 @@ FACT_PARTITION = "txn_month"
 
 
 def version_name(loaded_at: datetime) -> str:
+    """Version folder name of a load time, sortable as text."""
     return loaded_at.strftime("%Y%m%dT%H%M%S")
 
 

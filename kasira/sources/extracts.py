@@ -29,6 +29,7 @@ def null_if_token(col: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
 
 
 def extract_path(root: str, table: str) -> str:
+    """Path of an extract under its root folder."""
     return f"{root.rstrip('/')}/{table}.parquet"
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 
 class VersionedTable:
+    """A table folder of immutable versions, the greatest published one being current."""
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
