@@ -147,3 +147,16 @@ def test_star_tables_survive_a_csv_round_trip(spark, sf001, scratch):
         assert back[n].schema.simpleString() == tables[n].schema.simpleString()
         assert back[n].exceptAll(tables[n]).count() == 0 and tables[n].exceptAll(back[n]).count() == 0, n
         tables[n].unpersist()
+
+
+def test_rerun_of_a_published_table_does_not_rewrite_it(spark, sf001, scratch):
+    import os
+
+    written, row = warehouse.refresh_table(spark, sf001, f"{scratch}/s", "dim_dates")
+    assert row["published"]
+    folder = f"{scratch}/s/dim_dates/_v/{warehouse.version_name(warehouse.loads.DEFAULT_LOADED_AT)}"
+    before = {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)}
+    again, row2 = warehouse.refresh_table(spark, sf001, f"{scratch}/s", "dim_dates")
+    after = {f: os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)}
+    assert before == after and row2["published"]
+    assert_same_rows(again.collect(), written.collect())
