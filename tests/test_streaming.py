@@ -98,3 +98,15 @@ def test_streams_follow_corrections_that_move_rows(spark, data_dir, scratch):
     totals = flows.stream_daily_totals(spark, folder, f"{scratch}/t", max_files_per_trigger=1)
     want = fact.groupBy("transaction_date").agg(F.count(F.lit(1)), F.sum("amount"))
     assert_same_rows(totals.collect(), want.collect())
+
+
+def test_feed_upsert_on_rows_that_change_every_column(spark, data_dir, scratch):
+    odd = data_dir / "odd"
+    if not odd.exists():
+        pytest.skip("no odd tables")
+    folder = f"{scratch}/feed"
+    _split(f"{odd}/trx_feed.parquet", folder, 3)
+    got = flows.stream_feed_upsert(spark, folder, f"{scratch}/f", max_files_per_trigger=1)
+    rows = feed.clean_feed_rows(Extracts(spark, str(odd))("trx_feed")).where("transaction_id is not null")
+    want = keep_last(rows, ["transaction_id"]).select(*feed.CLEAN_COLUMNS)
+    assert_same_rows(got.collect(), want.collect())
