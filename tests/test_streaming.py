@@ -110,3 +110,10 @@ def test_feed_upsert_on_rows_that_change_every_column(spark, data_dir, scratch):
     rows = feed.clean_feed_rows(Extracts(spark, str(odd))("trx_feed")).where("transaction_id is not null")
     want = keep_last(rows, ["transaction_id"]).select(*feed.CLEAN_COLUMNS)
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_fact_ingest_reports_null_id_rows(spark, sf001, scratch):
+    flows.stream_fact_ingest(spark, f"{sf001}/bank_txns.parquet", f"{scratch}/r")
+    rejected = spark.read.parquet(f"{scratch}/r/rejected").count()
+    raw_nulls = pq.read_table(f"{sf001}/bank_txns.parquet").column("transaction_id").null_count
+    assert rejected == raw_nulls > 0
