@@ -1,16 +1,16 @@
 """Connected components of a bipartite graph of nodes linked through shared tokens.
 
 Nodes (for example accounts) are linked when they share a token (a device or an
-address). Every node starts with its own id as label; each round, a token takes
-the smallest label of its nodes, each node the smallest label of its tokens, and
-then the label of its label (pointer jumping), so a chain of n nodes needs about
-log n rounds instead of n. When no label changes, every node carries the
-smallest node id of its component.
-
-Each round is two aggregations with partial aggregation, so a token shared by a
-huge number of nodes is reduced per task before the shuffle. Labels are
-checkpointed every round to the session's checkpoint folder, which cuts the
-lineage and lets a lost executor's work be recomputed from the last round only.
+address). Every node starts with its own id as label. Each round looks at whole
+labels: every label takes the smallest label it meets through any token of any
+of its nodes, then the label of that label (pointer jumping), and all its nodes
+follow. A chain of n nodes needs about log n rounds in any order of ids. When no
+label moves, every node carries the smallest node id of its component.
+
+Tokens and labels are reduced per task before each shuffle, so neither a token
+shared by a huge number of nodes nor a giant component is gathered anywhere.
+Labels are checkpointed every round to the session's checkpoint folder, which
+cuts the lineage and lets a lost executor's work be redone from the last round.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, node: str = "node", token: str = "token",
-                         max_rounds: int = 100) -> DataFrame:
-    """``(node, component, component_size)`` for every node of ``edges(node, token)``.
+def component_labels(edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
+    """``(node, component)`` for every node of ``edges(node, token)``; rows with a null are ignored.
 
     ``component`` is the smallest node id of the component in the column's sort
     order (binary order for strings).
@@ -30,27 +29,21 @@ def connected_components(edges: DataFrame, node: str = "node", token: str = "tok
         F.col("n").isNotNull() & F.col("t").isNotNull()
     ).distinct().checkpoint()
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        token_min = e.join(labels, "n").groupBy("t").agg(F.min("label").alias("tl"))
-        node_min = e.join(token_min, "t").groupBy("n").agg(F.min("tl").alias("nl"))
-        hop = labels.join(node_min, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        # Pointer jumping: take the label of the label, halving path lengths each round.
-        parent = hop.select(F.col("n").alias("_p"), F.col("label").alias("_pl"))
-        jumped = hop.join(parent, hop["label"] == parent["_p"], "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        updated = jumped.join(labels.select("n", F.col("label").alias("_old")), "n").select(
-            "n", "label", (F.col("label") < F.col("_old")).alias("_changed")
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("component"), "component_size"
-    )
+    while True:
+        met = e.join(labels, "n").select("t", "label").distinct()
+        smallest = met.groupBy("t").agg(F.min("label").alias("least"))
+        moves = met.join(smallest, "t").groupBy("label").agg(F.min("least").alias("to")).where(
+            F.col("to") < F.col("label")).checkpoint()
+        if moves.isEmpty():
+            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        onward = moves.select(F.col("label").alias("to"), F.col("to").alias("then"))
+        jumped = moves.join(onward, "to", "left").select("label", F.coalesce("then", "to").alias("new"))
+        labels = labels.join(jumped, "label", "left").select(
+            "n", F.coalesce("new", "label").alias("label")).checkpoint()
+
+
+def connected_components(edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
+    """``component_labels`` with the number of nodes of each component as ``component_size``."""
+    labels = component_labels(edges, node, token)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(node, "component", "component_size")
