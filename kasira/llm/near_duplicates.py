@@ -11,11 +11,10 @@ everything reachable over links.
 2. *Banding.* Documents equal in four neighbouring registers share a bucket.
    With 24 bands a pair at similarity 0.8 misses every bucket three times in a
    million, one at 0.85 twice in a hundred million.
-3. *Verification.* A bucket never yields all its pairs. Its members are ordered
-   at random and compared with the first, then the next two, the next four and
-   so on, but only where both sides are not connected yet. A bucket of true
-   copies is settled after one comparison each; every pair that could still join
-   two groups is compared on the full sets, so no link between groups is lost.
+3. *Verification.* The members of a bucket are compared on their full sets inside
+   tasks; buckets with the same members count once, and large ones are cut into
+   blocks of bounded size that meet pair by pair. A block hands on one link per
+   member that it connects, never all pairs, and no link between groups is lost.
 4. *Grouping.* Links are united into components by the distributed union-find
    of ``kasira.operators.graph``.
 
@@ -30,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kasira.llm import words as W
@@ -39,6 +38,8 @@ from kasira.session import shared_root
 
 BANDS, ROWS = 24, 4
 REGISTERS = BANDS * ROWS
+BLOCK = 512      # members of each of the two blocks that are compared at once
+COLUMNS = 8192   # shingles per step of a comparison
 _RANK = np.uint64(40)  # a register holds the rank above this bit and the random part below
 
 
@@ -134,56 +135,88 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("node", "text").mapInArrow(collect, "node binary, shingles binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the similarity."""
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For every set the index of the first one that it is connected to by links among these sets."""
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, element, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    met = found[element] > 1
+    root = np.arange(len(sets))
+    # A set that shares too little with all others together has no link at all.
+    able = np.flatnonzero(100 * np.bincount(owner[met], minlength=len(sets)) >= percent * sizes)
+    if len(able) < 2:
+        return root
+    place = np.full(len(sets), -1)
+    place[able] = np.arange(len(able))
+    used = met & (place[owner] >= 0)
+    row, (columns, column) = place[owner[used]], np.unique(element[used], return_inverse=True)
+    common = np.zeros((len(able), len(able)), np.float32)
+    for first in range(0, len(columns), COLUMNS):
+        part = (column >= first) & (column < first + COLUMNS)
+        has = np.zeros((len(able), min(COLUMNS, len(columns) - first)), np.float32)
+        has[row[part], column[part] - first] = 1
+        common += has @ has.T
+    total = sizes[able][:, None] + sizes[able][None, :]
+    linked = (100 + percent) * common.astype(np.int64) >= percent * total
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(able))
+    while True:
+        least = np.where(linked, label[None, :], len(able)).min(axis=1)
+        least = least[least]
+        if (least == label).all():
+            break
+        label = least
+    root[able] = able[label]
+    return root
+
+
+def _links(blocks: DataFrame, percent: int) -> DataFrame:
+    """``(node, token)``: connected members of every block, each with the member that stands for them."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, nodes, sets = None, [], []
+
+        def close() -> pa.RecordBatch:
+            root = similar(sets, percent)
+            each = np.flatnonzero((root != np.arange(len(root))) | (np.bincount(root, minlength=len(root)) > 1))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([nodes[i] for i in each], pa.binary()), pa.array([nodes[i] for i in root[each]], pa.binary())],
+                ["node", "token"])
+
         for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                good.append(100 * common >= percent * (len(both) - common))
-            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
+            for key, node, shingles in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                if key != block and len(nodes) > 1:
+                    yield close()
+                if key != block:
+                    block, nodes, sets = key, [], []
+                nodes.append(node)
+                sets.append(np.frombuffer(shingles, np.uint64))
+        if len(nodes) > 1:
+            yield close()
 
-    full = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
-    return full.mapInArrow(confirm, "a binary, b binary")
+    return blocks.repartition("block").sortWithinPartitions("block").select("block", "node", "shingles").mapInArrow(
+        compare, "node binary, token binary")
 
 
 def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(node, label)`` for every text that has a link to another text."""
-    nodes = signed.where("n_shingles > 0").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    bucket = Window.partitionBy("band")
-    shared = nodes.select("node", "n", F.explode("bands").alias("band")).withColumn(
-        "members", F.count(F.lit(1)).over(bucket)).where("members > 1").withColumn(
-        "place", F.row_number().over(bucket.orderBy("node"))).checkpoint()
+    """``(node, component)`` for every text that has a link to another text."""
+    nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.first("bands").alias("bands"))
+    rows = nodes.select("node", F.explode("bands").alias("band"))
+    buckets = rows.groupBy("band").agg(
+        F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("x"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).where("members > 1").groupBy("members", "x", "y").agg(
+        F.min("band").alias("band")).select("band", "members")
+    shared = rows.join(buckets, "band").withColumn(
+        "parts", F.when(F.col("members") <= 2 * BLOCK, 1).otherwise(F.ceil(F.col("members") / BLOCK))).withColumn(
+        "own", F.pmod(F.xxhash64("node", "band"), "parts")).checkpoint()
+    # A member of block i meets those of every other block j in the pair (i, j).
+    pairs = F.expr("""if(parts = 1, array(0L), transform(filter(sequence(0L, parts - 1), j -> j != own),
+                                                         j -> least(own, j) * parts + greatest(own, j)))""")
     wanted = shared.select("node").distinct()
-    sets = _sets(docs.join(wanted, "node", "left_semi"), size).dropDuplicates(["node"]).checkpoint()
-    links, labels, first = None, None, 1
-    open_buckets = shared.withColumn("label", F.col("node"))
-    while True:
-        pivots = open_buckets.where(F.col("place").between(first, 2 * first - 1)).select(
-            "band", F.col("node").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"),
-            F.col("place").alias("pa"))
-        pairs = open_buckets.join(pivots, "band").where(
-            (F.col("place") > F.col("pa")) & (F.col("label") != F.col("la"))
-            & (100 * F.least("n", "na") >= percent * F.greatest("n", "na"))
-        ).select("a", F.col("node").alias("b")).distinct()
-        found = _verified(pairs, sets, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-        labels = component_labels(
-            links.select(F.col("b").alias("node"), F.col("a").alias("token")).union(links.select("a", "a")))
-        first *= 2
-        rest = open_buckets.drop("label").where(F.col("members") > first).join(labels, "node", "left").withColumn(
-            "label", F.coalesce("component", "node")).drop("component")
-        groups = Window.partitionBy("band")
-        open_buckets = rest.withColumn("low", F.min("label").over(groups)).withColumn(
-            "high", F.max("label").over(groups)).where("low != high").drop("low", "high").checkpoint()
-        if open_buckets.isEmpty():
-            return labels
+    sets = _sets(docs.join(wanted, "node", "left_semi"), size).dropDuplicates(["node"])
+    blocks = shared.select("node", "band", F.explode(pairs).alias("pair")).select(
+        "node", F.struct("band", "pair").alias("key")).join(sets, "node").select(
+        F.concat_ws(":", "key.band", "key.pair").alias("block"), "node", "shingles")
+    return component_labels(_links(blocks, percent).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
