@@ -8,6 +8,7 @@ the shared folder named by the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -461,9 +462,20 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the refresh twice into the same folder: the second run completes or skips, never doubles."""
+    """Stop a refresh after the customers are published, then run it again into the same folder.
+
+    The second run takes over what is published and builds the rest.
+    """
+    class Stopped(Exception):
+        pass
+
+    def stop(table: str) -> None:
+        if table == "dim_customers":
+            raise Stopped
+
     out = job_dir(spark, "warehouse")
-    warehouse.build_warehouse(spark, root, out)
+    with suppress(Stopped):
+        warehouse.build_warehouse(spark, root, out, on_published=stop)
     return warehouse.build_warehouse(spark, root, out)
 
 

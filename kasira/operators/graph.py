@@ -9,15 +9,20 @@ label moves, every node carries the smallest node id of its component.
 
 Tokens and labels are reduced per task before each shuffle, so neither a token
 shared by a huge number of nodes nor a giant component is gathered anywhere.
-Labels are checkpointed every round to the session's checkpoint folder, which
-cuts the lineage and lets a lost executor's work be redone from the last round.
+Each round is written to the session's shared folder and read again. That cuts the
+lineage, so a lost executor costs one round at most, and gives the planner true
+sizes; those of a checkpoint are estimated from all joins before it and explode.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kasira.session import job_dir
+
 
 def component_labels(edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
     """``(node, component)`` for every node of ``edges(node, token)``; rows with a null are ignored.
@@ -25,21 +30,27 @@ def component_labels(edges: DataFrame, node: str = "node", token: str = "token")
     ``component`` is the smallest node id of the component in the column's sort
     order (binary order for strings).
     """
-    e = edges.select(F.col(node).alias("n"), F.col(token).alias("t")).where(
+    folder, steps = job_dir(edges.sparkSession, "components"), count()
+
+    def stored(table: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(steps)}"
+        table.write.parquet(path)
+        return table.sparkSession.read.parquet(path)
+
+    e = stored(edges.select(F.col(node).alias("n"), F.col(token).alias("t")).where(
         F.col("n").isNotNull() & F.col("t").isNotNull()
-    ).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    ).distinct())
+    labels = e.select("n").distinct().withColumn("label", F.col("n"))
     while True:
         met = e.join(labels, "n").select("t", "label").distinct()
         smallest = met.groupBy("t").agg(F.min("label").alias("least"))
-        moves = met.join(smallest, "t").groupBy("label").agg(F.min("least").alias("to")).where(
-            F.col("to") < F.col("label")).checkpoint()
+        moves = stored(met.join(smallest, "t").groupBy("label").agg(F.min("least").alias("to")).where(
+            F.col("to") < F.col("label")))
         if moves.isEmpty():
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
         onward = moves.select(F.col("label").alias("to"), F.col("to").alias("then"))
         jumped = moves.join(onward, "to", "left").select("label", F.coalesce("then", "to").alias("new"))
-        labels = labels.join(jumped, "label", "left").select(
-            "n", F.coalesce("new", "label").alias("label")).checkpoint()
+        labels = stored(labels.join(jumped, "label", "left").select("n", F.coalesce("new", "label").alias("label")))
 
 
 def connected_components(edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:

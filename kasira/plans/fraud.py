@@ -112,7 +112,7 @@ def fraud_flag_latency(raw_frauds: DataFrame, fact: DataFrame, channels: DataFra
         F.avg(F.when(valid, hours)).alias("mean_hours"),
         F.percentile_approx(F.when(valid, hours), 0.5, 10_000).alias("median_hours"),
         F.max(F.when(valid, hours)).alias("max_hours"),
-        (F.count_if(valid & (hours <= 24)) / F.count_if(valid)).alias("share_within_24h"),
+        F.try_divide(F.count_if(valid & (hours <= 24)), F.count_if(valid)).alias("share_within_24h"),
     )
 
 

@@ -28,6 +28,10 @@ def null_if_token(col: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     return F.when(~col.isin(*tokens), col)
 
 
+# Spellings of a header that some deliveries use instead of the declared name.
+HEADER_ALIASES = {"IP Address": "IPAddress"}
+
+
 def extract_path(root: str, table: str) -> str:
     """Path of an extract under its root folder."""
     return f"{root.rstrip('/')}/{table}.parquet"
@@ -45,9 +49,8 @@ def conform(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> Da
     return df.select(*cols, *[F.col(c) for c in keep])
 
 
-# Largest file list turned into ordinals: the (path, ordinal) table is broadcast, and at
-# about 100 bytes per path this keeps it near 10 MB.
-MAX_ORDINAL_FILES = 100_000
+# Largest (path, ordinal) table that is broadcast: at about 100 bytes per path, 10 MB.
+BROADCAST_FILES = 100_000
 
 
 def _normal_path(path: str) -> str:
@@ -58,19 +61,20 @@ def with_file_order(df: DataFrame, files: list[str] | None = None) -> DataFrame:
     """Attach each row's source file and row index from a file scan.
 
     With the scan's file list, the file becomes its ordinal in sorted path order:
-    a constant for one file, otherwise looked up through a broadcast hash join on
-    the (path, ordinal) table, whose size is the checked file count. Without a
-    list, or with more files than ``MAX_ORDINAL_FILES``, the path text is kept.
+    a constant for one file, otherwise looked up in the (path, ordinal) table,
+    which is broadcast while it is small. Streams have no list and keep the path.
     """
     rows = F.col("_metadata.row_index")
-    if files is None or len(files) > MAX_ORDINAL_FILES:
+    if files is None:
         return df.withColumn(SRC_FILE, F.col("_metadata.file_path")).withColumn(SRC_ROW, rows)
     ordered = sorted({_normal_path(p) for p in files})
     if len(ordered) <= 1:
         return df.withColumn(SRC_FILE, F.lit(0)).withColumn(SRC_ROW, rows)
     table = df.sparkSession.createDataFrame(list(enumerate(ordered)), "_ordinal int, _path string")
     keyed = df.withColumn("_scan_path", F.col("_metadata.file_path")).withColumn(SRC_ROW, rows)
-    joined = keyed.join(F.broadcast(table), F.col("_scan_path") == F.col("_path"), "left")
+    if len(ordered) <= BROADCAST_FILES:
+        table = F.broadcast(table)
+    joined = keyed.join(table, F.col("_scan_path") == F.col("_path"), "left")
     missing = F.raise_error(F.lit("file missing from the extract's file list")).cast("int")
     return joined.withColumn(SRC_FILE, F.coalesce(F.col("_ordinal"), missing)).drop(
         "_scan_path", "_path", "_ordinal"
@@ -86,7 +90,7 @@ def read_extract(spark: SparkSession, root: str, table: str, text_nulls: bool |
     """
     schema = STAGING[table]
     scan = spark.read.parquet(extract_path(root, table))
-    raw = with_file_order(scan, scan.inputFiles())
+    raw = with_file_order(scan, scan.inputFiles()).withColumnsRenamed(HEADER_ALIASES)
     df = conform(raw, schema, keep=FILE_ORDER)
     if text_nulls is None:
         text_nulls = table == "trx_feed"

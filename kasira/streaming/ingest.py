@@ -25,27 +25,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from kasira.operators.dedupe import keep_last
-from kasira.sources.extracts import FILE_ORDER, SRC_FILE, SRC_ROW, with_file_order
+from kasira.sources.extracts import FILE_ORDER, with_file_order
 from kasira.sources.tables import VersionedTable
 
 BATCH = "batch"
 
 
 def stream_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a Parquet file or folder, with file-order columns."""
+    """A file stream over a Parquet file or folder, with file-order columns.
+
+    Files count however late they are delivered: Spark would by default skip those
+    a week older than the newest one it has seen.
+    """
     schema = spark.read.parquet(path).schema
     source = path.rstrip("/")
     if source.endswith(".parquet"):
         # A single file: a one-file glob lets the file source list it.
         source = f"{source[:-1]}[{source[-1]}]"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return with_file_order(reader.parquet(source))
 
 
 class KeyedDeltaLog:
-    """Append-only per-batch deltas of keyed rows; the current table is each key's latest row."""
+    """Append-only per-batch deltas of keyed rows; the current table is each key's last row in file order.
+
+    How files were dealt to batches makes no difference.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
@@ -89,7 +96,7 @@ class KeyedDeltaLog:
         versions = self.versions()
         if versions is None:
             return
-        current = keep_last(versions.where(F.col(BATCH) <= upto_batch), self.keys, (BATCH, SRC_FILE, SRC_ROW))
+        current = keep_last(versions.where(F.col(BATCH) <= upto_batch), self.keys)
         self.snapshots.write(current.drop(BATCH), version)
         self.snapshots.publish(version)
 
@@ -97,7 +104,7 @@ class KeyedDeltaLog:
         versions = self.versions() if versions is None else versions
         if versions is None:
             return None
-        return keep_last(versions, self.keys, (BATCH, SRC_FILE, SRC_ROW)).drop(BATCH, *FILE_ORDER)
+        return keep_last(versions, self.keys).drop(BATCH, *FILE_ORDER)
 
     def current_matching(self, values: DataFrame, keys: dict[str, Column]) -> DataFrame | None:
         """Current rows whose ``keys`` expressions equal some row of ``values`` (NULL equals NULL).

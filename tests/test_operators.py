@@ -107,14 +107,12 @@ def test_connected_components_match_union_find(spark):
 
 
 def test_connected_components_on_a_long_chain(spark):
-    # A chain n0 - t0 - n1 - t1 - ... of 300 nodes, ids decreasing along the chain.
-    edges = []
-    for i in range(300):
-        edges.append((f"n{999 - i:04d}", f"t{i}"))
-        edges.append((f"n{999 - i - 1:04d}", f"t{i}"))
-    comps = connected_components(spark.createDataFrame(edges, "node string, token string"), max_rounds=30)
+    # A chain of 301 nodes with the two smallest ids at opposite ends.
+    order = [0, *range(2, 301), 1]
+    edges = [(f"n{order[i + k]:04d}", f"t{i}") for i in range(300) for k in (0, 1)]
+    comps = connected_components(spark.createDataFrame(edges, "node string, token string"))
     got = {(r.component, r.component_size) for r in comps.collect()}
-    assert got == {("n0699", 301)}
+    assert got == {("n0000", 301)}
 
 
 def test_upsert_replaces_matching_keys_and_is_idempotent(spark):
