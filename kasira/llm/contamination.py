@@ -26,11 +26,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kasira.llm.tables import BROADCAST_ROWS, small
 from kasira.session import shared_root
 
 WINDOW = 10
 NEAR_WORDS = 20      # how far apart shifted positions may lie for a loose match
-BROADCAST_ROWS = 200_000
 
 # Separators with A-Z taken out: words are cut first and folded afterwards.
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -48,12 +48,6 @@ def _terms(texts: DataFrame, *keep: str) -> DataFrame:
         *keep, "pos", F.when(ascii_only, F.lower(word)).otherwise(_folded(word)).alias("term"))
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """A checkpointed table, marked for broadcast if it has few rows."""
-    table = table.checkpoint()
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(item, words, ids)``: every distinct word sequence with the ids of the items that have it."""
     words = F.array_remove(F.split(_folded(F.col(text_col)), _BREAK), "")
@@ -65,7 +59,7 @@ def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _anchors(items: DataFrame, texts: DataFrame) -> DataFrame:
     """``(term, item, place)``: the two rarest words of every window of every item."""
     placed = items.select("item", F.size("words").alias("n"), F.posexplode("words").alias("place", "term"))
-    vocabulary = _small(placed.select("term").distinct())
+    vocabulary = small(placed.select("term").distinct())
     counts = _terms(texts).join(vocabulary, "term").groupBy("term").agg(F.count(F.lit(1)).alias("occurs"))
     first = F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - (WINDOW - 1)),
                                  F.least(F.col("place"), F.greatest(F.lit(0), F.col("n") - WINDOW))))
@@ -77,7 +71,7 @@ def _anchors(items: DataFrame, texts: DataFrame) -> DataFrame:
 
 def item_postings(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(node, item, place, shift)``: anchors found in documents, shifted to where the item would begin."""
-    anchors = _small(_anchors(items, docs))
+    anchors = small(_anchors(items, docs))
     return _terms(docs, "node").join(anchors, "term").select(
         "node", "item", "place", (F.col("pos") - F.col("place")).alias("shift"))
 
@@ -87,7 +81,7 @@ def _confirmed(docs: DataFrame, items: DataFrame, postings: DataFrame) -> DataFr
     aligned = postings.groupBy("node", "item", "shift").agg(F.count_distinct("place").alias("agree")).join(
         F.broadcast(items.select("item", "words")) if items.count() <= BROADCAST_ROWS else items, "item").where(
         F.col("agree") >= F.least(F.lit(2), F.size("words"))).select("node", "shift", "item", "words").checkpoint()
-    wanted = _small(aligned.select("node").distinct())
+    wanted = small(aligned.select("node").distinct())
     texts = docs.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select(
         "node", F.split(_folded(F.col("text")), _BREAK).alias("found"))
     # The places of the windows that agree; the text's first element may be empty, as in the postings.
@@ -139,7 +133,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """The documents in which no window of any item occurs, with all their columns."""
-    found = _small(find_contamination(docs, benchmark, id_col, text_col).where("n_hit > 0").select(
+    found = small(find_contamination(docs, benchmark, id_col, text_col).where("n_hit > 0").select(
         F.col("node").alias("_hit")).distinct())
     return docs.join(found, F.unhex(F.md5(F.col(text_col))) == F.col("_hit"), "left_anti")
 

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kasira.llm import words as W
+from kasira.llm.tables import small
 from kasira.operators.graph import component_labels
 from kasira.session import shared_root
 
@@ -211,7 +212,7 @@ def _linked(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     # A member of block i meets those of every other block j in the pair (i, j).
     pairs = F.expr("""if(parts = 1, array(0L), transform(filter(sequence(0L, parts - 1), j -> j != own),
                                                          j -> least(own, j) * parts + greatest(own, j)))""")
-    wanted = shared.select("node").distinct()
+    wanted = small(shared.select("node").distinct())
     sets = _sets(docs.join(wanted, "node", "left_semi"), size).dropDuplicates(["node"])
     blocks = shared.select("node", "band", F.explode(pairs).alias("pair")).select(
         "node", F.struct("band", "pair").alias("key")).join(sets, "node").select(
@@ -252,12 +253,21 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows that agree in id and text count as one document. Documents without words all stay.
     """
-    kept = near_duplicates(docs, id_col, text_col, size, percent).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("node").alias("_kept_node")).distinct()
-    names = docs.columns
+    found = near_duplicates(docs, id_col, text_col, size, percent).select(
+        F.col("doc_id").alias("_id"), F.col("node").alias("_text"), "kept")
+    dropped = small(found.where(~F.col("kept")).drop("kept").distinct())
+    repeated = small(found.where("kept").groupBy("_id", "_text").count().where("count > 1").drop("count"))
     keyed = docs.withColumn("_node", F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))))
-    same = (keyed["_node"] == kept["_kept_node"]) & keyed[id_col].cast("long").eqNullSafe(kept["_kept_id"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "_node"]).select(*names)
+
+    def matched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        same = (rows["_node"] == keys["_text"]) & rows[id_col].cast("long").eqNullSafe(keys["_id"])
+        return rows.join(keys, same, how)
+
+    rest = matched(keyed, dropped, "left_anti")
+    if not repeated.isEmpty():
+        once = matched(rest, repeated, "left_semi").dropDuplicates([id_col, "_node"])
+        rest = matched(rest, repeated, "left_anti").union(once)
+    return rest.select(*docs.columns)
 
 
 def document_groups(spark, root: str) -> DataFrame:
