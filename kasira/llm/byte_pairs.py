@@ -27,14 +27,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kasira.llm.words import text_array
+from kasira.llm.words import text_slices
 
 # The split pattern that the rank files were made for; white space as Unicode defines it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-CACHED_WORDS = 400_000
-GROUP_CHARS = 4_000_000
+CACHED_WORDS = 200_000
+GROUP_BYTES = 2 << 20   # of text whose new words are replayed together
 
 
 def default_ranks_path() -> str:
@@ -123,18 +123,6 @@ class MergeReplay:
         packed = symbols[kept].astype("<u4").tobytes()
         return [packed[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of every text; texts are taken in groups so that new words are replayed together."""
-        out: list[bytes] = []
-        group, size = [], 0
-        for text in texts:
-            group.append(self._cut(text))
-            size += len(text)
-            if size > GROUP_CHARS:
-                out += self._encode_group(group)
-                group, size = [], 0
-        return out + self._encode_group(group)
-
     def _cut(self, text: str) -> list[str | tuple[str]]:
         """Pieces of a text, each but the first without its leading space.
 
@@ -144,11 +132,13 @@ class MergeReplay:
         first, *rest = self.cut.split(text) if self.spaces.search(text) else text.split(" ")
         return [(first,), *rest]  # a tuple marks the first piece, which has no space to get back
 
-    def _encode_group(self, group: list[list[str | tuple[str]]]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of every text; the new words of all texts are replayed together."""
         if len(self.pieces) > CACHED_WORDS:
             self.pieces.clear()
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
+        group = [self._cut(text) for text in texts]
         new = list({p for pieces in group for p in pieces if p not in self.pieces})
         split = [self.split(p[0]) if isinstance(p, tuple) else [" " + p] if p.isalpha() else self.split(" " + p)
                  for p in new]
@@ -185,9 +175,10 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replayer = _replayer(ranks.value)
-        for batch in batches:
-            packed = replayer.encode(text_array(batch.column(1)).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())],
+        for rows, data, bounds in text_slices(batches, limit=GROUP_BYTES):
+            raw = data.tobytes()
+            texts = [raw[a:b].decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(replayer.encode(texts), pa.binary())],
                                              ["doc_id", "token_ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
