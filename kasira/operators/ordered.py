@@ -106,14 +106,10 @@ def sequence_numbers(df: DataFrame, key: str, out: str, start: int = 1,
                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending integer ``key`` (unique, not NULL).
 
-    Buckets are equal-width ranges of the key between its minimum and maximum,
-    found with one small aggregation; a bucket holds at most its width in rows.
+    Buckets hold about equally many rows each, so outlying keys do not crowd the
+    others into one task.
     """
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
-    if lo is None:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit(width))
+    bucket = quantile_buckets(df, key, buckets)
     ones = df.withColumn("_one", F.lit(1))
     numbered = running_aggregate(ones, "_one", [key], "_seq", [bucket], "sum")
     return numbered.withColumn(out, (F.col("_seq") + F.lit(start - 1)).cast("long")).drop("_one", "_seq")

@@ -1,9 +1,10 @@
 """Sliding time windows per group, exact and without pairing rows.
 
 ``forward_window_totals`` counts, for every row, the rows of its group whose time
-falls in ``[t, t + width)`` and sums a value over them, with a RANGE frame.
-A RANGE frame is evaluated in one pass over the sorted rows of a window
-partition, so no row pairs are ever built.
+falls in ``[t, t + width)`` and sums a value over them. Each result is the running
+total at the window's end less the one before its start. Running totals only ever
+take rows in, so a burst costs one pass over its sorted rows however many of them
+share a window, and no row pairs are built.
 
 To keep one hot group (say an account with a third of all rows) from landing in a
 single task, rows are also split into time buckets of ``bucket_seconds``. Each
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasira.functions.calendar import epoch_micros
@@ -49,10 +50,17 @@ def forward_window_totals(
         .withColumn("_owner", F.col("_copy") == 0)
         .drop("_copy")
     )
-    w = Window.partitionBy(*group_by, "_bucket").orderBy("_t").rangeBetween(0, width - 1)
+    ordered = Window.partitionBy(*group_by, "_bucket").orderBy("_t")
+    until_end = ordered.rangeBetween(Window.unboundedPreceding, width - 1)
+    until_start = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    sum_type = df.select(F.sum(value_col)).schema[0].dataType
+
+    def within(total: Column) -> Column:
+        return total.over(until_end) - F.coalesce(total.over(until_start), F.lit(0))
+
     out = (
-        rows.withColumn(count_out, F.count(F.lit(1)).over(w))
-        .withColumn(sum_out, F.sum(value_col).over(w))
+        rows.withColumn(count_out, within(F.count(F.lit(1))))
+        .withColumn(sum_out, F.when(within(F.count(value_col)) > 0, within(F.sum(value_col)).cast(sum_type)))
         .where(F.col("_owner"))
         .drop("_t", "_bucket", "_owner")
     )

@@ -95,6 +95,23 @@ def test_forward_windows_match_brute_force(spark):
         assert got[i] == (len(inside), sum(x[3] for x in inside)), i
 
 
+def test_window_totals_with_ties_and_missing_values(spark):
+    at = dt.datetime(2025, 3, 1, 12)
+    rows = [(0, at, None), (1, at, Decimal("2.50")), (2, at + dt.timedelta(minutes=5), Decimal("1.00")),
+            (3, at + dt.timedelta(minutes=20), None)]
+    df = spark.createDataFrame([(i, "a", t, v) for i, t, v in rows], "id int, a string, at timestamp, amt decimal(18,2)")
+    got = forward_window_totals(df, ["a"], "at", "amt", 600)
+    assert {r.id: (r.txn_count, r.window_value) for r in got.collect()} == {
+        0: (3, Decimal("3.50")), 1: (3, Decimal("3.50")), 2: (1, Decimal("1.00")), 3: (1, None)}
+
+
+def test_sequence_numbers_with_an_outlying_key(spark):
+    keys = [*range(5, 505), 10**15]
+    got = sequence_numbers(spark.createDataFrame([(k,) for k in keys], "k long"), "k", "n")
+    assert {r.k: r.n for r in got.collect()} == {k: i for i, k in enumerate(keys, 1)}
+    assert sequence_numbers(spark.createDataFrame([], "k long"), "k", "n").count() == 0
+
+
 def test_connected_components_match_union_find(spark):
     edges = [("a", "d1"), ("b", "d1"), ("c", "d2"), ("d", "d2"), ("d", "i9"), ("e", "i9"),
              ("f", "d3"), ("g", "d4"), ("h", "d5"), ("h", "d6"), ("i", "d6"), ("AA", "d5")]
