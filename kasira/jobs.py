@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -200,6 +201,13 @@ def flag_holidays(spark: SparkSession, root: str) -> DataFrame:
     return enrich.flag_holidays(s.dates, enrich.holiday_list(s.x("bank_calendar")))
 
 
+def date_spine(spark: SparkSession, root: str, start: date = date(2023, 1, 1),
+               end: date = date(2025, 12, 31)) -> DataFrame:
+    """A calendar without gaps from ``start`` to ``end``, with the extract's holidays marked."""
+    holidays = enrich.holiday_list(Extracts(spark, root)("bank_calendar"))
+    return enrich.flag_holidays(enrich.date_spine(spark, start, end), holidays)
+
+
 def weekend_holiday_volume(spark: SparkSession, root: str) -> DataFrame:
     """Average daily activity on holidays, weekends and working days."""
     return analytics.weekend_holiday_volume(star(spark, root).fact, flag_holidays(spark, root))

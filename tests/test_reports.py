@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from kasira import jobs
 from kasira.functions import calendar as cal
 from kasira.plans import reports
 
@@ -88,3 +89,13 @@ def test_date_spine_includes_both_ends(spark):
     assert [r.date_id for r in rows] == [20231230, 20231231, 20240101, 20240102]
     assert [r.day_name for r in rows] == ["Sabtu", "Minggu", "Senin", "Selasa"]
     assert date_spine(spark, dt.date(2024, 1, 2), dt.date(2024, 1, 1)).count() == 0
+
+
+def test_date_spine_fills_gaps_and_marks_holidays(spark, sf001):
+    rows = jobs.date_spine(spark, sf001).collect()
+    marked = spark.read.parquet(f"{sf001}/bank_calendar.parquet").where("lower(is_holiday) = 'true'")
+    holidays = {str(r.full_date)[:10] for r in marked.collect()}
+    assert len({r.full_date for r in rows}) == len(rows) == 1096
+    assert {str(r.full_date) for r in rows if r.is_holiday} == {h for h in holidays if "2023" <= h < "2026"}
+    first = min(rows)
+    assert (first.date_id, first.week_of_year, first.day_of_week, first.is_weekend) == (20230101, 52, 7, True)
