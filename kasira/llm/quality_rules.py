@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from kasira.llm import words as W
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
+            "dup_line_chars")
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
@@ -33,13 +34,19 @@ RULES: list[tuple[str, callable]] = [
     ("repeated_lines", lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"]),
     ("odd_word_length", lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 25 * m["n_words"])),
     ("mostly_capitals", lambda m: 2 * m["n_capitals"] > m["word_chars"]),
+    ("repeated_line_text", lambda m: 10 * m["dup_line_chars"] > 3 * m["word_chars"]),
 ]
 BITS = {name: 1 << i for i, (name, _) in enumerate(RULES)}
 
-# Versions are never edited; a changed policy gets a new name.
+# Versions are never edited; a changed policy gets a new name. strict-2 weighs repeated lines by
+# their characters, so that a short line said twice does not cost a whole document.
 POLICIES = {
     "base-1": BITS["too_few_words"] | BITS["repeated_windows"],
-    "strict-1": sum(BITS.values()),
+    "strict-1": sum(BITS[n] for n in (
+        "too_few_words", "repeated_windows", "many_symbols", "repeated_lines", "odd_word_length", "mostly_capitals")),
+    "strict-2": sum(BITS[n] for n in (
+        "too_few_words", "repeated_windows", "many_symbols", "repeated_line_text", "odd_word_length",
+        "mostly_capitals")),
 }
 
 
@@ -59,14 +66,17 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     line_start, line_end, line_row = line_start[spoken], line_end[spoken], line_row[spoken]
     _, later = W.repeats(W.hash_spans(data, line_start, line_end), line_row)
     lines = np.searchsorted(line_row, np.arange(len(bounds)))
+    chars = inside & ((data & 0xC0) != 0x80)
+    chars_before = np.concatenate([[0], np.cumsum(chars)])
     return {
         "n_words": np.diff(per_row),
-        "word_chars": W.row_sums(inside & ((data & 0xC0) != 0x80), bounds),
+        "word_chars": W.row_sums(chars, bounds),
         "n_symbols": W.row_sums(_SYMBOL[data], bounds),
         "n_dup_lines": W.row_sums(later, lines),
         "n_repeat_words": W.row_sums(np.cumsum(cover[:-1]) > 0, per_row),
         "n_lines": np.diff(lines),
         "n_capitals": W.row_sums(_CAPITAL[data], bounds),
+        "dup_line_chars": W.row_sums(later * (chars_before[line_end] - chars_before[line_start]), lines),
     }
 
 
@@ -120,7 +130,7 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
     return totals.select(F.explode(F.array(*names)).alias("r")).select("r.*")
 
 
-def drop_rejected(docs: DataFrame, policy: str = "strict-1", text_col: str = "text") -> DataFrame:
+def drop_rejected(docs: DataFrame, policy: str = "strict-2", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass a policy, with all their columns."""
     mask = POLICIES[policy]
 
@@ -136,4 +146,4 @@ def judged_documents(spark, root: str) -> DataFrame:
     ledger = rule_ledger(spark.read.parquet(f"{root}/documents.parquet"))
     return ledger.select(
         "doc_id", *MEASURES[:5], (~passes("base-1")).alias("base_failed"),
-        passes("strict-1").alias("kept"), F.col("failed").alias("failed_rules"))
+        passes("strict-2").alias("kept"), F.col("failed").alias("failed_rules"))
