@@ -4,14 +4,18 @@ A suffix array of a whole corpus fits no machine, but two equal strings can be
 brought together by their content. Every string of ``length`` bytes is filed
 under the smallest hash among its short grams. Neighbouring strings mostly share
 that gram, so a text falls into runs of about half the length, and only grams
-met in two places are looked at again. Their runs are grouped by gram, and each
-group is small enough for arrays in memory:
+met in two places are looked at again. Their runs are grouped by gram, and groups
+small enough for arrays in memory are ordered there:
 
 * suffixes are ordered by prefix doubling, as deep as ``length``;
 * equal neighbours in that order are matches. Taking the texts in order of
   document and place, the smallest position among them is the first occurrence,
   and the longest previous factor reaches ``length`` at all later ones.
 
+A gram of a passage that very many texts share, each with other words around it,
+has more runs than one task can hold. Their strings are counted by digest instead,
+which spreads such a group over all tasks and finds the same matches.
+
 By default all occurrences are removed; ``keep_first`` removes the later ones
 only. Copies of a whole text are settled by its digest and take part once.
 Texts are not shuffled while the table of findings is small enough to broadcast,
@@ -25,15 +29,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kasira.llm import words as W
+from kasira.llm.tables import small
 from kasira.session import shared_root
 
 LENGTH = 400
 GRAM = 64
-BUFFER = 1 << 20           # bytes of runs that are ordered together, more if one group is larger
+BUFFER = 1 << 20           # bytes of runs that are ordered together; larger groups are counted by digest
 BROADCAST_BYTES = 32 << 20
 
 RANGES = "array<struct<start: long, end: long>>"
@@ -129,8 +134,11 @@ def _run_table(keyed: DataFrame, length: int) -> DataFrame:
     return keyed.select("node", "text").mapInArrow(cut, "node binary, start long, windows long, gram long, twice boolean")
 
 
-def _occurrences(keyed: DataFrame, length: int) -> DataFrame:
-    """``(gram, run, node, doc_id, start)``: runs whose gram occurs in two places, once per distinct text."""
+def _occurrences(keyed: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """``(gram, run, node, doc_id, start)``: runs whose gram occurs in two places, once per distinct text.
+
+    The second table has the grams whose runs take more than ``BUFFER`` bytes together.
+    """
     runs = _run_table(keyed, length)
     place = F.xxhash64("node", "start")
     repeated = runs.groupBy("gram").agg(
@@ -139,6 +147,8 @@ def _occurrences(keyed: DataFrame, length: int) -> DataFrame:
     lists = _small(runs.join(repeated, "gram", "left_semi").groupBy("node").agg(
         F.collect_set(F.struct("start", "windows", "gram")).alias("runs")).join(
         keyed.groupBy("node").agg(F.min("doc_id").alias("first_id")), "node"), "24 * size(runs)")
+    crowded = small(lists.select(F.explode("runs").alias("r")).groupBy("r.gram").agg(
+        F.sum(F.col("r.windows") + (length - 1)).alias("bytes")).where(F.col("bytes") > BUFFER).select("gram"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,13 +165,45 @@ def _occurrences(keyed: DataFrame, length: int) -> DataFrame:
 
     one_row = keyed.join(lists, "node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     return one_row.select("node", "doc_id", "text", "runs").mapInArrow(
-        read, "gram long, run binary, node binary, doc_id long, start long")
+        read, "gram long, run binary, node binary, doc_id long, start long"), crowded
+
+
+def _distinct(occurrences: DataFrame) -> DataFrame:
+    """``(gram, run, n, doc_id, start)``: every different run with its number and its first place."""
+    return occurrences.groupBy("gram", "run").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).select(
+        "gram", "run", "n", "first.doc_id", "first.start")
+
+
+def _joined(places: str, length: int) -> Column:
+    """Byte ranges covered by the strings that begin at the given places, an array in any order."""
+    return F.expr(f"""
+        transform(array(array_sort({places})), a -> zip_with(
+            filter(a, (x, i) -> i = 0 or get(a, i - 1) < x - 1),
+            filter(a, (x, i) -> i = size(a) - 1 or get(a, i + 1) > x + 1),
+            (s, e) -> named_struct('start', s, 'end', e + {length})))[0]""").cast(RANGES)
+
+
+def _counted_findings(occurrences: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The findings of ``_findings`` for groups of any size; ``earlier`` is filled for ``keep_first`` only."""
+    runs = _distinct(occurrences).withColumn("digest", F.unhex(F.md5("run"))).checkpoint()
+    strings = runs.select("digest", "doc_id", "start", "n", F.posexplode(F.expr(
+        f"transform(sequence(0, octet_length(run) - {length}), i -> unhex(md5(substring(run, i + 1, {length}))))"
+    )).alias("at", "string"))
+    place = F.struct("doc_id", "start", "digest", "at")
+    first = [F.min(place).alias("first")] if keep_first else []
+    # A run that occurs n times brings each of its strings n times.
+    repeated = _small(strings.groupBy("string").agg(F.sum("n").alias("times"), *first).where("times > 1"), "32")
+    later = place > F.col("first") if keep_first else F.lit(False)
+    return strings.join(repeated, "string").groupBy("digest", "doc_id", "start").agg(
+        F.collect_list(F.col("at").cast("long")).alias("elsewhere"),
+        F.collect_list(F.when(later, F.col("at").cast("long"))).alias("earlier")).select(
+        "digest", "doc_id", "start", _joined("elsewhere", length).alias("elsewhere"),
+        _joined("earlier", length).alias("earlier"))
 
 
 def _findings(occurrences: DataFrame, length: int) -> DataFrame:
-    """``(digest, first, elsewhere, earlier)`` for every distinct run with a repeated string."""
-    distinct = occurrences.groupBy("gram", "run").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+    """``(digest, doc_id, start, elsewhere, earlier)`` for every distinct run with a repeated string."""
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -189,7 +231,7 @@ def _findings(occurrences: DataFrame, length: int) -> DataFrame:
         if held:
             yield close()
 
-    return distinct.select("gram", "run", "n", "first.doc_id", "first.start").repartition("gram").sortWithinPartitions(
+    return _distinct(occurrences).repartition("gram").sortWithinPartitions(
         "gram", "doc_id", "start").mapInArrow(
         order, f"digest binary, doc_id long, start long, elsewhere {RANGES}, earlier {RANGES}")
 
@@ -209,8 +251,13 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.unhex(F.md5(text)).alias("node"),
                         text.alias("text"))
-    occurrences = _occurrences(keyed, length)
-    found = _findings(occurrences, length).withColumnsRenamed({"doc_id": "first_id", "start": "first_start"})
+    occurrences, crowded = _occurrences(keyed, length)
+    if crowded.isEmpty():
+        found = _findings(occurrences, length)
+    else:
+        found = _findings(occurrences.join(crowded, "gram", "left_anti"), length).unionByName(
+            _counted_findings(occurrences.join(crowded, "gram", "left_semi"), length, keep_first))
+    found = found.withColumnsRenamed({"doc_id": "first_id", "start": "first_start"})
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))
     ranges = F.when(is_first, F.col("earlier")).otherwise(F.col("elsewhere")) if keep_first else F.col("elsewhere")
     spans = occurrences.select("node", "doc_id", "start", F.unhex(F.md5("run")).alias("digest")).join(
