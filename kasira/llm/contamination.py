@@ -100,8 +100,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     ``n_hit`` counts the document's words inside any occurrence of a window and
     ``items`` lists the ids of the items concerned, as sorted text. ``near_items``
-    counts items of which at least three anchors, and half of all, lie within
-    ``NEAR_WORDS`` of their places, exact occurrences included. Null and empty
+    counts items of which at least three anchors (all, if an item has fewer, but
+    never a single word of several), and half of all, lie within ``NEAR_WORDS`` of
+    their places, and every item that ``items`` is based on. Null and empty
     texts have no words on either side; items without an id are searched but not
     listed; ids of documents may be null or repeat. Other columns are ignored.
     """
@@ -113,15 +114,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     windows = _confirmed(keyed, items, postings).checkpoint()
     hits = windows.select("node", F.explode(F.expr("sequence(first, first + length - 1)")).alias("pos")) \
         .distinct().groupBy("node").agg(F.count(F.lit(1)).alias("n_hit"))
-    named = windows.select("node", "item").distinct().join(items.select("item", "ids"), "item").groupBy("node").agg(
+    exact = windows.select("node", "item").distinct()
+    named = exact.join(items.select("item", "ids"), "item").groupBy("node").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("items"))
-    anchors = postings.groupBy("item").agg(F.count_distinct("place").alias("anchors"))
+    anchors = small(postings.groupBy("item").agg(F.count_distinct("place").alias("anchors")).join(
+        items.select("item", F.size("words").alias("length")), "item"))
     # Two grids, half a step apart, so that no close group is cut by a border.
     steps = F.explode(F.array(F.floor(F.col("shift") / NEAR_WORDS) * 2,
                               F.floor(F.col("shift") / NEAR_WORDS + 0.5) * 2 - 1))
     near = postings.select("node", "item", "place", steps.alias("step")).groupBy("node", "item", "step").agg(
-        F.count_distinct("place").alias("close")).where("close >= 3").join(anchors, "item").where(
-        "2 * close >= anchors").groupBy("node").agg(F.count_distinct("item").alias("near_items"))
+        F.count_distinct("place").alias("close")).join(anchors, "item").where(
+        "close >= least(3, greatest(anchors, least(2, length))) and 2 * close >= anchors").select(
+        "node", "item").union(exact).groupBy("node").agg(F.count_distinct("item").alias("near_items"))
     parts = F.split("text", _BREAK)
     return keyed.select("doc_id", "node", F.size(F.array_remove(parts, "")).cast("long").alias("n_words")).join(
         hits, "node", "left").join(named, "node", "left").join(near, "node", "left").select(
