@@ -9,8 +9,9 @@ small enough for arrays in memory are ordered there:
 
 * suffixes are ordered by prefix doubling, as deep as ``length``;
 * equal neighbours in that order are matches. Taking the texts in order of
-  document and place, the smallest position among them is the first occurrence,
-  and the longest previous factor reaches ``length`` at all later ones.
+  document and place, the smallest position among them is the first occurrence
+  and all others are later copies. How far a match reaches beyond ``length`` is
+  not computed, as overlapping matches cover the rest.
 
 A gram of a passage that very many texts share, each with other words around it,
 has more runs than one task can hold. Their strings are counted by digest instead,
