@@ -1,6 +1,7 @@
 """Balanced shards by vector bin packing.
 
-A shard should hold its share of bytes, of tokens and of rows at once. Equal
+A shard should hold its share of bytes, of tokens and of rows at once. Tokens are
+estimated without a vocabulary, see ``token_estimate``. Equal
 texts form a group and stay together unless a group alone would fill a good part
 of a shard. Packing needs only totals: light groups are gathered into a fixed
 number of cells by hash, heavy ones stand alone, and these few thousand vectors
@@ -12,7 +13,7 @@ one join against the plan and get their place from a count per cell.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasira.session import shared_root
@@ -20,6 +21,18 @@ from kasira.session import shared_root
 CELLS = 4096   # light groups share this many cells; at most three times as many groups can be heavy
 WHOLE = 4      # groups up to this fraction (one quarter) of a shard are not split
 
+# Scripts written without spaces between words, and what Unicode counts as white space.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿"
+_PIECE = rf"[{_UNSPACED}]|[^\s\x85\xA0  -     　{_UNSPACED}]{{1,16}}"
+
+
+def token_estimate(text: Column) -> Column:
+    """Words between any white space; long ones count once for every 16 characters begun.
+
+    In scripts without spaces between words every character counts.
+    """
+    return F.regexp_count(text, F.lit(_PIECE)).cast("long")
+
 
 def place(demands: np.ndarray, shards: int) -> np.ndarray:
     """The shard of every demand vector; columns are shares of the total."""
@@ -42,10 +55,9 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
     spark = docs.sparkSession
     shared_root(spark)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
     sized = docs.select(
         F.col(id_col).alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), (spaces + 1).cast("long").alias("tokens"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), token_estimate(text).alias("tokens"),
         F.xxhash64(text).alias("group")).checkpoint()
     measures = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")]
     total = sized.agg(*measures).first()
