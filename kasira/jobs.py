@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kasira.plans import analytics, churn, enrich, exports, feed, fraud, loads, models, quality, reports, sketches
-from kasira.plans import warehouse
+from kasira.plans import delivery, warehouse
 from kasira.session import job_dir
 from kasira.sources.extracts import Extracts, extract_path
 from kasira.sources.files import DERBY_DRIVER
@@ -487,6 +487,11 @@ def resume_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.build_warehouse(spark, root, out)
 
 
+def load_valid_star(spark: SparkSession, root: str) -> DataFrame:
+    """Load and publish the acceptable rows of all seven star tables; return the refused keys with their reasons."""
+    return delivery.load_delivery(Extracts(spark, root), job_dir(spark, "valid_star")).refused
+
+
 def export_warehouse_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven star tables as CSV folders and return the fact read back with its types."""
     s = star(spark, root)

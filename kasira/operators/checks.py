@@ -37,6 +37,13 @@ def duplicate_values(df: DataFrame, value: str, owner: str) -> DataFrame:
     )
 
 
+def first_holders(df: DataFrame, value: str, owner: str) -> DataFrame:
+    """``(value, first_holder)``: the smallest ``owner`` of every non-NULL ``value`` that several rows share."""
+    shared = df.where(F.col(value).isNotNull()).groupBy(value).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(owner).alias("first_holder"))
+    return shared.where(F.col("_n") > 1).drop("_n")
+
+
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: ``(column_name, null_rows, total_rows)``, from a single scan."""
     aggs = [F.count(F.lit(1)).alias("_total")] + [

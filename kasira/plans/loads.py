@@ -40,73 +40,103 @@ def as_of_col(as_of: date | None) -> Column:
     return F.expr(f"DATE'{as_of.isoformat()}'")
 
 
-def _latest(raw: DataFrame, key: str) -> DataFrame:
+def latest_rows(raw: DataFrame, key: str) -> DataFrame:
+    """The last row of every non-NULL key, in file order."""
     return keep_last(require_key(raw, key), [key]).drop(*FILE_ORDER)
 
 
-def build_dim_branches(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
-    """Branch dimension: branch type from the code, typed open date and flag, load stamp."""
-    b = _latest(raw, "branch_id")
-    return b.select(
-        "branch_id", "branch_code", "branch_name", "city", "province", "region",
+def branch_columns(loaded_at: datetime | None) -> list[Column]:
+    """Branch type from the code, typed open date and flag, load stamp."""
+    return [
+        *map(F.col, ("branch_id", "branch_code", "branch_name", "city", "province", "region")),
         cls.branch_type(F.col("branch_code")).alias("branch_type"),
         parse_date(F.col("open_date")).alias("open_date"),
         cls.text_flag(F.col("is_active")).alias("is_active"),
         loaded_at_col(loaded_at).alias("etl_loaded_at"),
-    )
+    ]
 
 
-def build_dim_channels(raw: DataFrame) -> DataFrame:
+def channel_columns() -> list[Column]:
     """Code from the name; category and digital flag from the STAGED code and category (one select)."""
-    c = _latest(raw, "channel_id")
-    return c.select(
-        "channel_id",
+    return [
+        F.col("channel_id"),
         cls.channel_code(F.col("channel_name")).alias("channel_code"),
-        "channel_name",
+        F.col("channel_name"),
         cls.channel_category(F.col("channel_code")).alias("channel_category"),
         cls.is_digital(F.col("channel_category")).alias("is_digital"),
-        "description",
-    )
-
-
-def build_dim_dates(raw: DataFrame) -> DataFrame:
-    """Every attribute recomputed from ``full_date``; one row per distinct date."""
-    d = raw.select(parse_date(F.col("full_date")).alias("d")).where(F.col("d").isNotNull()).distinct()
-    return d.select(*cal.calendar_columns(F.col("d")))
+        F.col("description"),
+    ]
 
 
-def build_dim_customers(
-    raw: DataFrame, as_of: date | None = DEFAULT_AS_OF, loaded_at: datetime | None = DEFAULT_LOADED_AT
-) -> DataFrame:
-    """Customer dimension: typed dates and flag, age at ``as_of``, score and salary bands."""
-    c = _latest(raw, "customer_id")
+def customer_columns(as_of: date | None, loaded_at: datetime | None) -> list[Column]:
+    """Typed dates and flag, age at ``as_of``, score and salary bands."""
     birth = parse_date(F.col("birth_date"))
-    return c.select(
-        "customer_id", "customer_code", "full_name", "gender",
+    return [
+        *map(F.col, ("customer_id", "customer_code", "full_name", "gender")),
         birth.alias("birth_date"),
-        "email", "phone", "segment", "job_segment", "city", "province",
+        *map(F.col, ("email", "phone", "segment", "job_segment", "city", "province")),
         parse_date(F.col("registration_date")).alias("registration_date"),
-        "branch_id",
+        F.col("branch_id"),
         cls.text_flag(F.col("is_active")).alias("is_active"),
-        "credit_score", "estimated_salary",
+        F.col("credit_score"), F.col("estimated_salary"),
         cal.age_years(birth, as_of_col(as_of)).alias("age"),
         cls.credit_score_segment(F.col("credit_score")).alias("credit_score_segment"),
         cls.salary_segment(F.col("estimated_salary")).alias("salary_segment"),
         loaded_at_col(loaded_at).alias("etl_loaded_at"),
-    )
+    ]
 
 
-def build_dim_accounts(raw: DataFrame) -> DataFrame:
-    """Account dimension: account type from the product name, typed dates."""
-    a = _latest(raw, "account_id")
-    return a.select(
-        "account_id", "account_no",
+def account_columns() -> list[Column]:
+    """Account type from the product name, typed dates."""
+    return [
+        F.col("account_id"), F.col("account_no"),
         cls.account_type(F.col("product_name")).alias("account_type"),
-        "product_name", "currency",
+        F.col("product_name"), F.col("currency"),
         parse_date(F.col("open_date")).alias("open_date"),
         parse_date(F.col("close_date")).alias("close_date"),
-        "status", "interest_rate", "customer_id", "branch_id",
-    )
+        *map(F.col, ("status", "interest_rate", "customer_id", "branch_id")),
+    ]
+
+
+def fraud_columns(loaded_at: datetime | None) -> list[Column]:
+    """Typed label; the level is banded on the unrounded score, the stored score is rounded to 4 places."""
+    return [
+        F.col("transaction_id"), F.col("transaction_code"),
+        cls.text_flag(F.col("is_fraud")).alias("is_fraud"),
+        F.col("fraud_type"),
+        parse_rounded_decimal(F.col("fraud_score"), 5, 4).alias("fraud_score"),
+        cls.fraud_level(parse_unrounded(F.col("fraud_score"))).alias("fraud_level"),
+        parse_timestamp(F.col("flagged_at"), fraction=True).alias("flagged_at"),
+        loaded_at_col(loaded_at).alias("etl_loaded_at"),
+    ]
+
+
+def build_dim_branches(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
+    """Branch dimension, one row per branch."""
+    return latest_rows(raw, "branch_id").select(*branch_columns(loaded_at))
+
+
+def build_dim_channels(raw: DataFrame) -> DataFrame:
+    """Channel dimension, one row per channel."""
+    return latest_rows(raw, "channel_id").select(*channel_columns())
+
+
+def build_dim_dates(raw: DataFrame) -> DataFrame:
+    """Every attribute recomputed from ``full_date``; one row per distinct date."""
+    d = raw.select(parse_date(F.col("full_date")).alias("d")).where(F.col("d").isNotNull()).distinct()
+    return d.select(*cal.calendar_columns(F.col("d")))
+
+
+def build_dim_customers(
+    raw: DataFrame, as_of: date | None = DEFAULT_AS_OF, loaded_at: datetime | None = DEFAULT_LOADED_AT
+) -> DataFrame:
+    """Customer dimension, one row per customer."""
+    return latest_rows(raw, "customer_id").select(*customer_columns(as_of, loaded_at))
+
+
+def build_dim_accounts(raw: DataFrame) -> DataFrame:
+    """Account dimension, one row per account."""
+    return latest_rows(raw, "account_id").select(*account_columns())
 
 
 def typed_transactions(rows: DataFrame) -> list[Column]:
@@ -126,32 +156,26 @@ def typed_transactions(rows: DataFrame) -> list[Column]:
     ]
 
 
+def fact_columns(rows: DataFrame, loaded_at: datetime | None) -> list[Column]:
+    """Typed transaction with the yyyyMMdd date key and load stamp."""
+    return [*typed_transactions(rows), loaded_at_col(loaded_at).alias("etl_loaded_at")]
+
+
 def build_fact_transactions(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
-    """Transaction fact: one typed row per id with the yyyyMMdd date key and load stamp."""
-    t = _latest(raw, "transaction_id")
-    return t.select(*typed_transactions(t), loaded_at_col(loaded_at).alias("etl_loaded_at"))
+    """Transaction fact, one row per transaction."""
+    t = latest_rows(raw, "transaction_id")
+    return t.select(*fact_columns(t, loaded_at))
 
 
-def build_dim_frauds(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
-    """One label per transaction; ``fraud_id`` numbers labels by ascending transaction id.
+def number_frauds(labels: DataFrame) -> DataFrame:
+    """Put a ``fraud_id`` in front, which numbers labels by ascending transaction id."""
+    numbered = sequence_numbers(labels, "transaction_id", "fraud_id")
+    return numbered.select("fraud_id", *labels.columns)
 
-    The level is banded on the unrounded score, the stored score is rounded to 4 places.
-    """
-    f = _latest(raw, "transaction_id")
-    typed = f.select(
-        "transaction_id", "transaction_code",
-        cls.text_flag(F.col("is_fraud")).alias("is_fraud"),
-        "fraud_type",
-        parse_rounded_decimal(F.col("fraud_score"), 5, 4).alias("fraud_score"),
-        cls.fraud_level(parse_unrounded(F.col("fraud_score"))).alias("fraud_level"),
-        parse_timestamp(F.col("flagged_at"), fraction=True).alias("flagged_at"),
-        loaded_at_col(loaded_at).alias("etl_loaded_at"),
-    )
-    numbered = sequence_numbers(typed, "transaction_id", "fraud_id")
-    return numbered.select(
-        "fraud_id", "transaction_id", "transaction_code", "is_fraud", "fraud_type",
-        "fraud_score", "fraud_level", "flagged_at", "etl_loaded_at",
-    )
+
+def build_dim_frauds(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
+    """One numbered label per transaction."""
+    return number_frauds(latest_rows(raw, "transaction_id").select(*fraud_columns(loaded_at)))
 
 
 # Delivered churn headers -> snake_case names.
@@ -166,7 +190,7 @@ CHURN_NAMES = {
 def build_churn_clean(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
     """Churn table: snake_case names, integer flags as booleans, three bands, load stamp."""
     renamed = raw.drop("RowNumber").withColumnsRenamed(CHURN_NAMES)
-    c = _latest(renamed, "customer_id")
+    c = latest_rows(renamed, "customer_id")
     return c.select(
         "customer_id", "surname", "credit_score", "geography", "gender", "age", "tenure",
         "balance", "num_of_products",

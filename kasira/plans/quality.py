@@ -29,7 +29,7 @@ def _valid_date(c: str):
 
 
 def _valid_ts(c: str):
-    return parse_timestamp(F.col(c)).isNotNull()
+    return parse_timestamp(F.col(c), fraction=True).isNotNull()
 
 
 def cast_rules() -> dict:

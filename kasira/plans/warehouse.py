@@ -236,7 +236,7 @@ def _check_table(spark: SparkSession, x: Extracts, name: str, written: DataFrame
 
 
 class PublishedStar:
-    """The star as last published under a warehouse folder, with the same tables as ``loads.Star``.
+    """The star as last published table by table, with the same tables as ``loads.Star``.
 
     Reports given these tables read the published Parquet files directly (the fact
     is month-partitioned, so month filters prune files) and need no rebuild.

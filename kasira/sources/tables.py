@@ -73,6 +73,25 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(version))
 
 
+class TableSet(VersionedTable):
+    """Several tables that are published together, so readers never mix two versions.
+
+    A version is a folder with one sub-folder per table. Its single marker makes
+    all of them current at once.
+    """
+
+    def table_path(self, version: str, name: str) -> str:
+        return f"{self.version_path(version)}/{name}"
+
+    def write_table(self, df: DataFrame, version: str, name: str) -> DataFrame:
+        """Write one table of an unpublished version and return it as stored."""
+        df.write.mode("overwrite").parquet(self.table_path(version, name))
+        return self.read_table(name, version)
+
+    def read_table(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(self.table_path(version, name))
+
+
 EMPTY_VERSION = "00000000T000000"
 
 
