@@ -29,6 +29,11 @@ def customer_code(customer_id: Column) -> Column:
     return F.format_string("CST%06d", customer_id)
 
 
+def account_number(account_id: Column) -> Column:
+    """``000`` and the id left-padded with zeros to at least 8 digits."""
+    return F.format_string("000%08d", account_id)
+
+
 def transaction_code(transaction_id: Column) -> Column:
     """``TRX`` and the id left-padded with zeros to at least 10 digits."""
     return F.format_string("TRX%010d", transaction_id)

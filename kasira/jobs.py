@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kasira.plans import analytics, churn, enrich, exports, feed, fraud, loads, models, quality, reports, sketches
-from kasira.plans import delivery, warehouse
+from kasira.plans import delivery, history, ledger, warehouse
 from kasira.session import job_dir
 from kasira.sources.extracts import Extracts, extract_path
 from kasira.sources.files import DERBY_DRIVER
@@ -346,8 +346,40 @@ def dedupe_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.dedupe_conflicts(Extracts(spark, root))
 
 
+def issue_account_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """New numbers for accounts that have none or share one with an older account."""
+    return quality.issue_account_numbers(star(spark, root).accounts)
+
+
+# Core ledger.
+
+def _postings(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.build_postings(Extracts(spark, root)("bank_ledger"))
+
+
+def balance_continuity(spark: SparkSession, root: str) -> DataFrame:
+    """Postings whose balance does not carry on from the account's previous posting."""
+    return ledger.balance_continuity(_postings(spark, root))
+
+
+def monthly_account_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Closing and average daily balance per account and month, quiet months included."""
+    return ledger.monthly_account_balance(_postings(spark, root))
+
+
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Successful transactions and ledger postings that disagree, with the issue."""
+    return ledger.ledger_reconciliation(star(spark, root).fact, _postings(spark, root))
+
+
 # Fraud.
 
+def transaction_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about the account just before each transaction."""
+    s = star(spark, root)
+    return history.transaction_history_features(s.fact, s.x("fraud_flags"))
+
+
 def _labels(spark: SparkSession, root: str) -> DataFrame:
     return fraud.latest_labels(Extracts(spark, root)("fraud_flags"))
 

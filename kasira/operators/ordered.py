@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kasira.functions.calendar import epoch_micros
+
 DEFAULT_BUCKETS = 64
 
 
@@ -70,6 +72,39 @@ def running_aggregate(
     return joined.withColumn(out, result).drop("_carry", "_local", *names)
 
 
+def totals_before(
+    df: DataFrame,
+    time_col: str,
+    partition_by: Sequence[str],
+    sums: dict[str, Column],
+    maxima: dict[str, Column],
+    bucket_seconds: int = 86_400,
+) -> DataFrame:
+    """Add sums and maxima over the group's rows with a strictly earlier time, by output name.
+
+    Rows at the same time do not see each other; a result is NULL without earlier
+    values. A group is finished in time buckets, so a busy one is spread over many
+    tasks, and what its earlier buckets amount to is carried in.
+    """
+    measures = {name: (F.sum, value) for name, value in sums.items()}
+    measures |= {name: (F.max, value) for name, value in maxima.items()}
+    bucket = F.floor(F.col("_at") / (bucket_seconds * 1_000_000))
+    keyed = df.withColumn("_at", epoch_micros(F.col(time_col))).withColumn("_bucket", bucket)
+    pieces = keyed.groupBy(*partition_by, "_bucket").agg(*(agg(v).alias(n) for n, (agg, v) in measures.items()))
+    earlier = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = pieces.select(*partition_by, "_bucket",
+                          *(agg(n).over(earlier).alias(f"_carried_{n}") for n, (agg, _) in measures.items()))
+    within = Window.partitionBy(*partition_by, "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    local = keyed.select("*", *(agg(v).over(within).alias(f"_local_{n}") for n, (agg, v) in measures.items()))
+
+    def total(name: str) -> Column:
+        parts = F.col(f"_carried_{name}"), F.col(f"_local_{name}")
+        return F.greatest(*parts) if name in maxima else F.coalesce(parts[0] + parts[1], *parts)
+
+    joined = local.join(carry, [*partition_by, "_bucket"], "left")
+    return joined.select(*df.columns, *(total(name).alias(name) for name in measures))
+
+
 def quantile_buckets(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     """A deterministic range bucket of a numeric column from approximate quantile splits.
 

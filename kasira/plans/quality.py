@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kasira.functions.codes import customer_code, expected_balance_after, reference_no, transaction_code
+from kasira.functions.codes import account_number, customer_code, expected_balance_after, reference_no, transaction_code
 from kasira.functions.parse import (
     is_valid_decimal,
     is_valid_rounded_decimal,
@@ -102,6 +102,23 @@ def check_account_no_unique(accounts: DataFrame) -> DataFrame:
     return dup.select("account_no", F.col("owner_count").alias("account_count"), F.col("owners").alias("account_ids"))
 
 
+def issue_account_numbers(accounts: DataFrame) -> DataFrame:
+    """New numbers in the bank's form for accounts without one of their own.
+
+    An account has no number of its own if it has none or shares it with an account
+    of smaller id, which keeps it. ``is_taken`` marks new numbers that an account
+    already keeps, so that they are not given out twice.
+    """
+    held = accounts.select("account_id", "account_no").join(
+        checks.first_holders(accounts, "account_no", "account_id"), "account_no", "left")
+    needs = F.col("account_no").isNull() | F.coalesce(F.col("account_id") > F.col("first_holder"), F.lit(False))
+    issued = held.where(needs).select("account_id", F.col("account_no").alias("old_account_no"),
+                                      account_number(F.col("account_id")).alias("new_account_no"))
+    kept = held.where(~needs).select(F.col("account_no").alias("new_account_no"), F.lit(True).alias("_kept"))
+    return issued.join(kept, "new_account_no", "left").select(
+        "account_id", "old_account_no", "new_account_no", F.coalesce("_kept", F.lit(False)).alias("is_taken"))
+
+
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphans of the seven star relations; ``tables`` maps star table names to DataFrames.
 

@@ -72,6 +72,10 @@ FEED = _schema(
     ("TransactionDuration", S), ("LoginAttempts", S), ("AccountBalance", S),
     ("PreviousTransactionDate", S),
 )
+LEDGER = _schema(
+    ("posting_id", L), ("transaction_id", L), ("account_id", L), ("posted_at", S), ("direction", S),
+    ("amount", S), ("balance_before", S), ("balance_after", S),
+)
 
 # Extract name -> staging schema.
 STAGING = {
@@ -84,6 +88,7 @@ STAGING = {
     "fraud_flags": FRAUDS,
     "churn_records": CHURN,
     "trx_feed": FEED,
+    "bank_ledger": LEDGER,
 }
 
 # Extract name -> the column that identifies a row (the loads' primary key).
