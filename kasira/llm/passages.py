@@ -7,11 +7,12 @@ that gram, so a text falls into runs of about half the length, and only grams
 met in two places are looked at again. Their runs are grouped by gram, and groups
 small enough for arrays in memory are ordered there:
 
-* suffixes are ordered by prefix doubling, as deep as ``length``;
-* equal neighbours in that order are matches. Taking the texts in order of
-  document and place, the smallest position among them is the first occurrence
-  and all others are later copies. How far a match reaches beyond ``length`` is
-  not computed, as overlapping matches cover the rest.
+* suffixes are ordered by their first bytes, then by ranks of longer and longer
+  prefixes, as deep as ``length``; those that agree with no other drop out early;
+* texts are taken in order of document and place. A suffix whose longest previous
+  factor reaches ``length`` is a later copy, and that is so exactly if an equal
+  one stands before it in suffix order, ties by position. How far a match reaches
+  beyond ``length`` is not computed, as overlapping matches cover the rest.
 
 A gram of a passage that very many texts share, each with other words around it,
 has more runs than one task can hold. Their strings are counted by digest instead,
@@ -34,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kasira.llm import words as W
-from kasira.llm.tables import small
+from kasira.llm.tables import small, stored
 from kasira.session import shared_root
 
 LENGTH = 400
@@ -73,21 +74,32 @@ def gram_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
     return row[first], starts[first] - bounds[row[first]], windows, gram, np.array(twice, bool)
 
 
-def suffix_classes(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of every position by the ``length`` bytes from it on; positions near the end compare with zeros."""
-    padded = np.zeros(len(data) + length, np.uint8)
-    padded[:len(data)] = data
-    key = np.zeros(len(data), np.uint64)
+def repeated_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(position, class)`` of all strings of ``length`` bytes that occur twice, by position."""
+    n = len(data)
+    padded = np.zeros(n + 8, np.uint8)
+    padded[:n] = data
+    key = np.zeros(n, np.uint64)
     for i in range(8):
-        key = (key << np.uint64(8)) | padded[i:i + len(data)]
-    rank, depth = np.unique(key, return_inverse=True)[1], 8
-    while depth < length:
-        step = min(depth, length - depth)
-        later = np.zeros(len(data), np.int64)
-        later[:max(len(data) - step, 0)] = rank[step:] + 1
-        rank = np.unique(rank * (len(data) + 2) + later, return_inverse=True)[1]
-        depth += step
-    return rank
+        key = (key << np.uint64(8)) | padded[i:i + n]
+    places, depth, rank = np.arange(n), 8, np.empty(n, np.int64)
+    bits = n.bit_length()
+    while True:
+        _, found, count = np.unique(key, return_inverse=True, return_counts=True)
+        shared = count[found] > 1
+        places, found = places[shared], found[shared]
+        if depth == length:
+            return places, found
+        rank.fill(-1)
+        rank[places] = found
+        # As many ranks as fit into one key make the next, deeper one.
+        reach = min(depth * (63 // bits), length)
+        places = places[places + reach <= n]
+        key = rank[places]
+        for shift in range(depth, reach, depth):
+            later = rank[places + min(shift, reach - depth)]
+            places, key = places[later >= 0], (key << bits | later)[later >= 0]
+        depth = reach
 
 
 def _ranges(mask: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -103,18 +115,21 @@ def compare_runs(runs: list[bytes], several: list[bool], length: int) -> list[tu
     """
     sizes = np.array([len(r) for r in runs])
     ends = np.cumsum(sizes)
-    rank = suffix_classes(np.frombuffer(b"".join(runs), np.uint8), length)
-    owner = np.repeat(np.arange(len(runs)), sizes)
-    at = np.arange(len(rank))
-    whole = at + length <= ends[owner]
-    at, rank = at[whole], rank[whole]
-    first = np.full(rank.max() + 1, len(owner), np.int64)
-    np.minimum.at(first, rank, at)
-    earlier = first[rank] < at
-    other = (np.bincount(rank)[rank] > 1) | np.array(several)[owner[at]]
-    cuts = np.searchsorted(at, np.concatenate([[0], ends]))
-    return [(_ranges(other[a:b], length), _ranges(earlier[a:b], length))
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    data = np.frombuffer(b"".join(runs), np.uint8)
+    at, string = repeated_strings(data, length)
+    whole = at + length <= ends[np.searchsorted(ends, at, "right")]
+    at, string = at[whole], string[whole]
+    first = np.zeros(len(data), np.int64)
+    first[string[::-1]] = at[::-1]
+    other, earlier = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    other[at[np.bincount(string)[string] > 1]] = True
+    earlier[at[first[string] < at]] = True
+    found = []
+    for start, size, twice in zip((ends - sizes).tolist(), sizes.tolist(), several, strict=True):
+        strings = slice(start, start + size - length + 1)
+        other[strings] |= twice
+        found.append((_ranges(other[strings], length), _ranges(earlier[strings], length)))
+    return found
 
 
 def _small(table: DataFrame, size: str) -> DataFrame:
@@ -140,7 +155,7 @@ def _occurrences(keyed: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
 
     The second table has the grams whose runs take more than ``BUFFER`` bytes together.
     """
-    runs = _run_table(keyed, length)
+    runs = stored(_run_table(keyed, length))
     place = F.xxhash64("node", "start")
     repeated = runs.groupBy("gram").agg(
         F.min(place).alias("a"), F.max(place).alias("b"), F.bool_or("twice").alias("twice")).where(
