@@ -57,14 +57,16 @@ def _normal_path(path: str) -> str:
     return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
 
 
-def with_file_order(df: DataFrame, files: list[str] | None = None) -> DataFrame:
+def with_file_order(df: DataFrame, files: list[str] | None = None, rows: Column | None = None) -> DataFrame:
     """Attach each row's source file and row index from a file scan.
 
+    ``rows`` replaces the row index, which only Parquet scans have.
+
     With the scan's file list, the file becomes its ordinal in sorted path order:
     a constant for one file, otherwise looked up in the (path, ordinal) table,
     which is broadcast while it is small. Streams have no list and keep the path.
     """
-    rows = F.col("_metadata.row_index")
+    rows = F.col("_metadata.row_index") if rows is None else rows
     if files is None:
         return df.withColumn(SRC_FILE, F.col("_metadata.file_path")).withColumn(SRC_ROW, rows)
     ordered = sorted({_normal_path(p) for p in files})
