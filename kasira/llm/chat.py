@@ -1,7 +1,8 @@
 """Chat formatting with typed content parts, reversible escapes and a loss mask.
 
 A message is a list of parts: text, images, audio and documents. A visitor
-flattens them in order. Text is escaped, everything else becomes a numbered
+flattens them in order. Neighbouring texts are joined and escaped as one, so no
+control string can arise where they meet; everything else becomes a numbered
 placeholder with a reference to its file and the number of tokens it will
 expand to. Control strings all begin with ``<|``; inside texts this pair is
 broken by a backslash and backslashes are doubled, so no message can forge a
@@ -18,6 +19,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,11 +71,20 @@ class PartVisitor:
         return f"<|{kind} {len(self.attachments)}|>"
 
 
+def joined_texts(parts: list[dict] | None) -> Iterator[dict]:
+    """The parts that are not null, neighbouring texts as one."""
+    for is_text, run in groupby(filter(None, parts or ()), key=lambda part: part["type"] == "text"):
+        if is_text:
+            yield {"type": "text", "text": "".join(part["text"] or "" for part in run)}
+        else:
+            yield from run
+
+
 def format_turn(role: str | None, parts: list[dict] | None) -> tuple[str, int, int, list[dict]]:
     """``(formatted, loss_start, loss_end, attachments)``; only what assistants say is under the loss."""
     visitor = PartVisitor()
     head = TURN + escape(role or "").replace("\n", "\\n") + "\n"
-    body = "".join(visitor.visit(p) for p in parts or () if p)
+    body = "".join(map(visitor.visit, joined_texts(parts)))
     span = (len(head), len(head) + len(body)) if role == "assistant" else (0, 0)
     return head + body + END, *span, visitor.attachments
 
@@ -107,7 +118,8 @@ def format_conversations(messages: DataFrame) -> DataFrame:
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted turns back and digest each conversation, in order of turns.
 
-    Returns ``(conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars)``.
+    Returns ``(conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars,
+    n_attachments, attachment_tokens)``.
     Turns that share a number are taken in order of their formatted text. The
     rows of a conversation are streamed, so its length does not matter.
     """
@@ -116,17 +128,18 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
         def close(conv_id: int | None, c: dict) -> pa.RecordBatch:
             row = {"conv_id": conv_id, "n_turns": c["n"], "turns_sha256": c["turns"].hexdigest(),
-                   "loss_chars": c["chars"], "loss_sha256": c["loss"].hexdigest(), "formatted_chars": c["size"]}
+                   "loss_chars": c["chars"], "loss_sha256": c["loss"].hexdigest(), "formatted_chars": c["size"],
+                   "n_attachments": c["files"], "attachment_tokens": c["tokens"]}
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], pa.string() if isinstance(v, str) else pa.int64()) for v in row.values()], list(row))
 
         for batch in batches:
-            for conv_id, text, start, end in zip(*(batch[i].to_pylist() for i in range(4)), strict=True):
+            for conv_id, text, start, end, files, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if open_conversation is None or conv_id != key:
                     if open_conversation is not None:
                         yield close(key, open_conversation)
                     key = conv_id
-                    open_conversation = {"n": 0, "chars": 0, "size": 0,
+                    open_conversation = {"n": 0, "chars": 0, "size": 0, "files": 0, "tokens": 0,
                                          "turns": hashlib.sha256(), "loss": hashlib.sha256()}
                 c = open_conversation
                 role, said = read_turn(text)
@@ -134,13 +147,15 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 c["turns"].update(f"{role}\n{said}\n".encode())
                 c["loss"].update(learned.encode())
                 c["n"], c["chars"], c["size"] = c["n"] + 1, c["chars"] + len(learned), c["size"] + len(text)
+                c["files"], c["tokens"] = c["files"] + files, c["tokens"] + tokens
         if open_conversation is not None:
             yield close(key, open_conversation)
 
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted").select(
-        "conv_id", "formatted", "loss_start", "loss_end").mapInArrow(
+        "conv_id", "formatted", "loss_start", "loss_end", F.size("attachments").cast("long").alias("n_attachments"),
+        F.expr("aggregate(attachments, 0L, (n, a) -> n + a.tokens)").alias("attachment_tokens")).mapInArrow(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-             "formatted_chars long")
+             "formatted_chars long, n_attachments long, attachment_tokens long")
 
 
 def text_messages(conversations: DataFrame) -> DataFrame:

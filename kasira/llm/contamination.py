@@ -26,11 +26,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kasira.llm.tables import BROADCAST_ROWS, small
+from kasira.llm.tables import small, unused
 from kasira.session import shared_root
 
 WINDOW = 10
 NEAR_WORDS = 20      # how far apart shifted positions may lie for a loose match
+BROADCAST_WORDS = 2_000_000   # of all items together; beyond it they are shuffled
 
 # Separators with A-Z taken out: words are cut first and folded afterwards.
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -78,8 +79,10 @@ def item_postings(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def _confirmed(docs: DataFrame, items: DataFrame, postings: DataFrame) -> DataFrame:
     """``(node, item, first, length)``: every window that stands in a document word for word."""
+    phrases = items.select("item", "words")
+    total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     aligned = postings.groupBy("node", "item", "shift").agg(F.count_distinct("place").alias("agree")).join(
-        F.broadcast(items.select("item", "words")) if items.count() <= BROADCAST_ROWS else items, "item").where(
+        F.broadcast(phrases) if total <= BROADCAST_WORDS else phrases, "item").where(
         F.col("agree") >= F.least(F.lit(2), F.size("words"))).select("node", "shift", "item", "words").checkpoint()
     wanted = small(aligned.select("node").distinct())
     texts = docs.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select(
@@ -136,10 +139,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """The documents in which no window of any item occurs, with all their columns."""
+    """The documents in which no window of any item occurs, with all their columns; null and empty texts stay."""
+    hit = unused(docs, "_hit")
     found = small(find_contamination(docs, benchmark, id_col, text_col).where("n_hit > 0").select(
-        F.col("node").alias("_hit")).distinct())
-    return docs.join(found, F.unhex(F.md5(F.col(text_col))) == F.col("_hit"), "left_anti")
+        F.col("node").alias(hit)).distinct())
+    return docs.join(found, F.unhex(F.md5(F.col(text_col))) == F.col(hit), "left_anti")
 
 
 def contaminated_documents(spark, root: str) -> DataFrame:

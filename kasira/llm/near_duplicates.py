@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kasira.llm import words as W
-from kasira.llm.tables import small
+from kasira.llm.tables import small, unused
 from kasira.operators.graph import component_labels
 from kasira.session import shared_root
 
@@ -251,21 +251,22 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          size: int = 5, percent: int = 80) -> DataFrame:
     """One document of every group of near-duplicates, with all its columns.
 
-    Rows that agree in id and text count as one document. Documents without words all stay.
+    Rows that agree in id and text count as one document. Null, empty and other texts without words all stay.
     """
     found = near_duplicates(docs, id_col, text_col, size, percent).select(
         F.col("doc_id").alias("_id"), F.col("node").alias("_text"), "kept")
     dropped = small(found.where(~F.col("kept")).drop("kept").distinct())
     repeated = small(found.where("kept").groupBy("_id", "_text").count().where("count > 1").drop("count"))
-    keyed = docs.withColumn("_node", F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))))
+    node = unused(docs, "_node")
+    keyed = docs.withColumn(node, F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))))
 
     def matched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        same = (rows["_node"] == keys["_text"]) & rows[id_col].cast("long").eqNullSafe(keys["_id"])
+        same = (rows[node] == keys["_text"]) & rows[id_col].cast("long").eqNullSafe(keys["_id"])
         return rows.join(keys, same, how)
 
     rest = matched(keyed, dropped, "left_anti")
     if not repeated.isEmpty():
-        once = matched(rest, repeated, "left_semi").dropDuplicates([id_col, "_node"])
+        once = matched(rest, repeated, "left_semi").dropDuplicates([id_col, node])
         rest = matched(rest, repeated, "left_anti").union(once)
     return rest.select(*docs.columns)
 

@@ -131,7 +131,7 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 
 def drop_rejected(docs: DataFrame, policy: str = "strict-2", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass a policy, with all their columns."""
+    """The rows of ``docs`` that pass a policy, with all their columns; null texts are judged as empty ones."""
     mask = POLICIES[policy]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

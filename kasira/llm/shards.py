@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kasira.llm.tables import unused
 from kasira.session import shared_root
 
 CELLS = 4096   # light groups share this many cells; at most three times as many groups can be heavy
@@ -84,9 +85,14 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16, id_col: str = "doc_id") -> None:
-    """Write ``docs`` as Parquet, one folder per shard; ids must be unique."""
-    plan = assign_shards(docs, shards, id_col).select(F.col("doc_id").alias("_id"), "shard")
-    docs.join(plan, docs[id_col].eqNullSafe(plan["_id"])).drop("_id").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` as Parquet, one folder per shard; ids must be unique.
+
+    The number of the shard takes the place of a column named ``shard``.
+    """
+    key = unused(docs, "_id")
+    plan = assign_shards(docs, shards, id_col).select(F.col("doc_id").alias(key), "shard")
+    rows = docs.drop("shard")
+    rows.join(plan, F.col(id_col).eqNullSafe(F.col(key))).drop(key).write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark, root: str) -> DataFrame:

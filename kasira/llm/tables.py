@@ -21,3 +21,11 @@ def stored(table: DataFrame) -> DataFrame:
     path = f"{job_dir(table.sparkSession, 'stored')}/table"
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

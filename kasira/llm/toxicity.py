@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kasira.llm import words as W
-from kasira.llm.labels import remainder, training_rows
+from kasira.llm.labels import remainder, training_rows, within_bytes
 
 BUCKETS = 1 << 17
 SIZE = 8             # numbers per embedding
@@ -33,6 +33,7 @@ EPOCHS = 2
 BATCH = 64
 RATE = 0.05
 TRAIN_DOCS = 20_000  # labelled documents learnt from, at most about this many
+TRAIN_BYTES = 256 << 20  # and at most about this much text
 
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("0"):ord("9") + 1] = _LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1] = True
@@ -180,12 +181,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out
     """``(doc_id, held_out, score, predicted)`` with one row per document row.
 
     The network learns ``labels(doc_id, toxic)`` from whole texts outside the
-    held-out fold, at most about ``limit`` of them, gathered as word numbers.
+    held-out fold, at most about ``limit`` of them and ``TRAIN_BYTES`` of text,
+    gathered as word numbers.
     Scores depend on the text alone; null and empty texts are scored as wordless.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = _encoded(training_rows(texts, labels, "toxic", remainder("doc_id", folds) != held_out, limit)).orderBy(
-        "doc_id").toPandas()
+    rows = training_rows(texts, labels, "toxic", remainder("doc_id", folds) != held_out, limit)
+    known = _encoded(within_bytes(rows, TRAIN_BYTES)).orderBy("doc_id").toPandas()
     model = train([np.frombuffer(w, "<i4").astype(np.int64) for w in known["words"]],
                   known["y"].to_numpy(float), known["language"].to_numpy(int))
     shared = docs.sparkSession.sparkContext.broadcast(model)
