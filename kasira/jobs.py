@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kasira.plans import analytics, churn, enrich, exports, feed, fraud, loads, models, quality, reports, sketches
-from kasira.plans import delivery, history, ledger, warehouse
+from kasira.plans import delivery, history, ledger, report_set, warehouse
 from kasira.session import job_dir
 from kasira.sources.extracts import Extracts, extract_path
 from kasira.sources.files import DERBY_DRIVER
@@ -524,6 +524,20 @@ def load_valid_star(spark: SparkSession, root: str) -> DataFrame:
     return delivery.load_delivery(Extracts(spark, root), job_dir(spark, "valid_star")).refused
 
 
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Load a delivery, publish its eleven reports together and return their sizes and totals."""
+    loaded = delivery.load_delivery(Extracts(spark, root), job_dir(spark, "valid_star"))
+    return report_set.publish_reports(loaded, job_dir(spark, "reports"))
+
+
+def transaction_wide_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write one wide table of all transactions with their customer, account, branch, channel and fraud label."""
+    s, path = star(spark, root), f"{job_dir(spark, 'wide_table')}/transactions"
+    enrich.transaction_wide_table(s.fact, s.customers, s.accounts, s.branches, s.channels,
+                                  _labels(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def export_warehouse_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven star tables as CSV folders and return the fact read back with its types."""
     s = star(spark, root)

@@ -66,3 +66,23 @@ def attach_account_owner(fact: DataFrame, raw_accounts: DataFrame) -> DataFrame:
         "transaction_id", "account_id", "owner_customer_id", "owner_branch_id",
         "fact_customer_id", "fact_branch_id", matches.alias("owner_matches"),
     )
+
+
+def transaction_wide_table(fact: DataFrame, customers: DataFrame, accounts: DataFrame, branches: DataFrame,
+                           channels: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every transaction with attributes of its customer, account, branch, channel and confirmed fraud label.
+
+    Attributes are NULL where the id is NULL or unknown; no transaction is lost.
+    """
+    fraud = labels.where("confirmed").select("transaction_id", F.lit(True).alias("is_fraud"), "fraud_type")
+    joined = (
+        fact.join(fraud, "transaction_id", "left")
+        .join(customers.select("customer_id", "segment", "credit_score_segment"), "customer_id", "left")
+        .join(accounts.select("account_id", "product_name", "account_type"), "account_id", "left")
+        .join(branches.select("branch_id", "branch_name", "region"), "branch_id", "left")
+        .join(channels.select("channel_id", "channel_name", "is_digital"), "channel_id", "left")
+    )
+    return joined.select(
+        "transaction_id", "transaction_at", "transaction_type", "status", "amount", "segment", "credit_score_segment",
+        "product_name", "account_type", "branch_name", "region", "channel_name", "is_digital",
+        F.coalesce("is_fraud", F.lit(False)).alias("is_fraud"), "fraud_type")
