@@ -36,4 +36,5 @@ def training_rows(rows: DataFrame, labels: DataFrame, label_col: str, learn: Col
     n = known.count()
     if n > limit:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * limit // n)
-    return rows.join(known, "doc_id")
+    # About ``limit`` ids with a label each: small enough to send to every task.
+    return rows.join(F.broadcast(known), "doc_id")
