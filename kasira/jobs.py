@@ -163,7 +163,7 @@ def product_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_watchlist(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed fraud labels with score and level, highest score first."""
-    return reports.fraud_watchlist(star(spark, root).frauds)
+    return reports.fraud_watchlist(loads.build_fraud_labels(Extracts(spark, root)("fraud_flags")))
 
 
 # Customer, account and behaviour analytics.

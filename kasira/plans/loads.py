@@ -173,9 +173,14 @@ def number_frauds(labels: DataFrame) -> DataFrame:
     return numbered.select("fraud_id", *labels.columns)
 
 
+def build_fraud_labels(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
+    """One label per transaction, not numbered."""
+    return latest_rows(raw, "transaction_id").select(*fraud_columns(loaded_at))
+
+
 def build_dim_frauds(raw: DataFrame, loaded_at: datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
     """One numbered label per transaction."""
-    return number_frauds(latest_rows(raw, "transaction_id").select(*fraud_columns(loaded_at)))
+    return number_frauds(build_fraud_labels(raw, loaded_at))
 
 
 # Delivered churn headers -> snake_case names.
