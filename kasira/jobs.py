@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kasira.plans import analytics, churn, enrich, exports, feed, fraud, loads, models, quality, reports, sketches
-from kasira.plans import delivery, history, ledger, report_set, warehouse
+from kasira.plans import delivery, forecast, history, ledger, report_set, warehouse
 from kasira.session import job_dir
 from kasira.sources.extracts import Extracts, extract_path
 from kasira.sources.files import DERBY_DRIVER
@@ -553,6 +553,19 @@ def export_to_database(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_to_database(star(spark, root).churn, url, "churn_clean", driver=DERBY_DRIVER)
 
 
+def forecast_branch_volume(spark: SparkSession, root: str, month: date = date(2025, 12, 1)) -> DataFrame:
+    """Forecast every branch's transactions per day of a month; store the forecast and its error and log the error."""
+    s, out = star(spark, root), job_dir(spark, "forecast")
+    forecast.daily_volumes(s.fact).write.parquet(f"{out}/daily")
+    daily = spark.read.parquet(f"{out}/daily")
+    forecast.with_actual_volume(forecast.forecast_branch_volume(daily, s.branches, month), daily).write.parquet(
+        f"{out}/forecast")
+    scored = spark.read.parquet(f"{out}/forecast")
+    forecast.forecast_error(scored, daily, month).write.parquet(f"{out}/error")
+    log.info("forecast for %s: %s", month, spark.read.parquet(f"{out}/error").first().asDict())
+    return scored
+
+
 # Streaming.
 
 def stream_fact_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,6 +108,17 @@ class RowHistory:
         self.tables.write_table(ended.withColumn("valid_to", F.lit(delivered)), version, "ended")
         self.tables.publish(version)
 
+    def copy_to(self, path: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write all versions to a new folder, with ``change`` applied to their rows."""
+        taken_in = self.tables.published_versions()
+        if not taken_in:
+            return
+        copy, last = TableSet(self.tables.spark, path), taken_in[-1]
+        ended = union_all([self.tables.read_table("ended", version) for version in taken_in])
+        copy.write_table(change(self.tables.read_table("current", last)), last, "current")
+        copy.write_table(change(ended), last, "ended")
+        copy.publish(last)
+
     def versions(self, columns: Sequence[str] | None = None) -> DataFrame:
         """All versions: the delivered columns (or some of them), ``valid_from``, ``valid_to`` and ``is_current``."""
         taken_in = self.tables.published_versions()
