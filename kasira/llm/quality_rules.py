@@ -61,16 +61,14 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     np.add.at(cover, first[twice], 1)
     np.add.at(cover, first[twice] + 5, -1)
     line_start, line_end, line_row = W.spans(data != 0x0A, bounds)
-    running = np.concatenate([[0], np.cumsum(inside)])
-    spoken = running[line_end] > running[line_start]
+    chars_before = W.totals_before(inside & ((data & 0xC0) != 0x80))
+    spoken = chars_before[line_end] > chars_before[line_start]
     line_start, line_end, line_row = line_start[spoken], line_end[spoken], line_row[spoken]
     _, later = W.repeats(W.hash_spans(data, line_start, line_end), line_row)
     lines = np.searchsorted(line_row, np.arange(len(bounds)))
-    chars = inside & ((data & 0xC0) != 0x80)
-    chars_before = np.concatenate([[0], np.cumsum(chars)])
     return {
         "n_words": np.diff(per_row),
-        "word_chars": W.row_sums(chars, bounds),
+        "word_chars": np.diff(chars_before[bounds]).astype(np.int64),
         "n_symbols": W.row_sums(_SYMBOL[data], bounds),
         "n_dup_lines": W.row_sums(later, lines),
         "n_repeat_words": W.row_sums(np.cumsum(cover[:-1]) > 0, per_row),

@@ -22,7 +22,16 @@ SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C13  # odd and 3 modulo 8: swapped bytes keep distinct hashes
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240229).integers(0, 1 << 64, 256, dtype=np.uint64)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base ** i`` modulo 2 ** 64 for i below ``n``."""
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+_UP, _DOWN = _powers(_BASE, SLICE_BYTES), _powers(_BASE_INVERSE, SLICE_BYTES)
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -65,14 +74,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power(kind: str, base: int, n: int) -> np.ndarray:
-    if len(_powers[kind]) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[kind] = np.cumprod(steps)
-    return _powers[kind][:n]
-
-
 def spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(start, end, row)`` of the maximal runs of true bytes, which never cross rows."""
     n = len(inside)
@@ -88,12 +89,23 @@ def spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every byte range, from running sums over the whole buffer."""
+    """A 64-bit hash of every byte range, from running sums over the whole buffer.
+
+    Powers are tabled for one slice; a longer text is summed in blocks of that length.
+    """
     n = len(data)
     running = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power("up", _BASE, n), out=running[1:])
-    h = (running[end] - running[start]) * _power("down", _BASE_INVERSE, n + 1)[start]
-    return mix(h + (end - start).astype(np.uint64))
+    blocks = n // SLICE_BYTES + 1
+    up, down = (_powers(pow(base, SLICE_BYTES, 1 << 64), blocks) for base in (_BASE, _BASE_INVERSE))
+    for i in range(blocks):
+        first, last = i * SLICE_BYTES, min(n, (i + 1) * SLICE_BYTES)
+        sums = running[first + 1:last + 1]
+        np.cumsum(_BYTE_CODES[data[first:last]] * _UP[:last - first], out=sums)
+        if i:
+            sums *= up[i]
+            sums += running[first]
+    scale = _DOWN[start] if blocks == 1 else _DOWN[start % SLICE_BYTES] * down[start // SLICE_BYTES]
+    return mix((running[end] - running[start]) * scale + (end - start).astype(np.uint64))
 
 
 def shingles(h: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +120,17 @@ def shingles(h: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return out[first], first
 
 
+def totals_before(values: np.ndarray) -> np.ndarray:
+    """Sum of the items before each place, the end included; a slice holds fewer than 2 ** 31 bytes."""
+    running = np.zeros(len(values) + 1, np.int32 if values.dtype == bool else np.int64)
+    np.cumsum(values, out=running[1:])
+    return running
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of a per-byte (or per-item) array for each row's range."""
-    running = np.zeros(len(values) + 1, np.int64)
-    np.cumsum(values, out=running[1:])
-    return running[bounds[1:]] - running[bounds[:-1]]
+    running = totals_before(values)
+    return (running[bounds[1:]] - running[bounds[:-1]]).astype(np.int64)
 
 
 def repeats(h: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
