@@ -73,7 +73,9 @@ def _balanced(train: DataFrame, label: str) -> DataFrame:
 
 def _fit_and_score(data: DataFrame, id_col: str, label: str, categorical: list[str], numeric: list[str],
                    model_path: str, out_col: str) -> Scored:
-    data = data.withColumn("split", split_col(id_col)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The joins leave all rows of a busy account in one partition, which every pass of the fit would read
+    # in one task. Rebalanced partitions have a bounded size, whatever the keys and however many rows.
+    data = data.withColumn("split", split_col(id_col)).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     train = _balanced(data.where(F.col("split") == "train"), label)
     model: PipelineModel = _classifier(categorical, numeric, label).fit(train)
     model.write().overwrite().save(model_path)
