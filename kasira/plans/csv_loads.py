@@ -3,6 +3,9 @@
 Columns bind by header, so their order does not matter and a missing one is NULL.
 A header that no declared column answers to means that the delivery has changed:
 such a file is refused as a whole and its table stays as it was.
+
+Text is parsed once: an accepted file's rows are stored by column, and both the
+figures and the target table are made from these.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql.types import StringType
 
 from kasira.plans import feed, loads
 from kasira.plans.warehouse import version_name
+from kasira.session import job_dir
+from kasira.sources.extracts import Extracts
 from kasira.sources.files import CsvExtracts
 from kasira.sources.schemas import STAGING, STAR_SOURCES
 from kasira.sources.tables import VersionedTable
@@ -34,6 +39,20 @@ def _measured(rows: DataFrame, table: str) -> tuple[int, int, int]:
     return tuple(v or 0 for v in rows.agg(F.count(F.lit(1)), F.sum(nulls), F.sum(texts)).first())
 
 
+class StoredRows(Extracts):
+    """Delivered rows of one table, stored with their file order; missing-value tokens are NULL already."""
+
+    def __init__(self, delivered: CsvExtracts, table: str, folder: str):
+        super().__init__(delivered.spark, folder)
+        self.table = table
+        delivered(table).write.parquet(f"{folder}/{table}")
+
+    def __call__(self, table: str, text_nulls: bool | None = None) -> DataFrame:
+        if table != self.table:
+            raise KeyError(table)
+        return self.spark.read.parquet(f"{self.root}/{table}")
+
+
 def load_csv_files(spark: SparkSession, files: dict[str, tuple[str, str]], out_root: str,
                    as_of: date | None = loads.DEFAULT_AS_OF,
                    loaded_at: datetime = loads.DEFAULT_LOADED_AT) -> DataFrame:
@@ -49,15 +68,16 @@ def load_csv_files(spark: SparkSession, files: dict[str, tuple[str, str]], out_r
         if unknown:
             report.append((name, False, unknown, 0, 0, 0, 0))
             continue
+        rows = StoredRows(x, table, job_dir(spark, "csv_rows"))
         target = VersionedTable(spark, f"{out_root.rstrip('/')}/{TARGETS[table]}")
         if not target.is_published(version):
-            target.write(_built(x, table, as_of, loaded_at), version)
+            target.write(_built(rows, table, as_of, loaded_at), version)
             target.publish(version)
-        report.append((name, True, [], *_measured(x(table), table), target.read(version).count()))
+        report.append((name, True, [], *_measured(rows(table), table), target.read(version).count()))
     return spark.createDataFrame(report, REPORT)
 
 
-def _built(x: CsvExtracts, table: str, as_of: date | None, loaded_at: datetime) -> DataFrame:
+def _built(x: Extracts, table: str, as_of: date | None, loaded_at: datetime) -> DataFrame:
     if table == "trx_feed":
         return feed.clean_transaction_feed(x(table), loaded_at)
     star = loads.Star(x, as_of, loaded_at)
