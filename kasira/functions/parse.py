@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_FORMAT = "yyyy-MM-dd"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Casts read well-formed text many times faster than a format pattern does.
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _FRACTION_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 _DECIMAL_SHAPE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
@@ -20,26 +20,16 @@ _DECIMAL_SHAPE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 def parse_date(col: Column) -> Column:
     """A ``yyyy-MM-dd`` text as a date; NULL when it is not a valid calendar day."""
-    return F.try_to_date(col, DATE_FORMAT)
+    return F.when(col.rlike(_DATE_SHAPE), col.try_cast("date"))
 
 
 def parse_timestamp(col: Column, fraction: bool = False) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` text as a timestamp without time zone, else NULL.
 
     With ``fraction`` a fractional second of up to 6 digits is also read, as a
-    database timestamp column accepts it. The shape and the calendar are checked
-    first, so the zone-free parse only sees well-formed text and cannot raise
-    under ANSI mode.
+    database timestamp column accepts it.
     """
-    shape = _FRACTION_SHAPE if fraction else _TIMESTAMP_SHAPE
-    head = F.substring(col, 1, 19)
-    ok = col.rlike(shape) & F.try_to_timestamp(head, F.lit(TIMESTAMP_FORMAT)).isNotNull()
-    whole = F.to_timestamp_ntz(head, F.lit(TIMESTAMP_FORMAT))
-    if not fraction:
-        return F.when(ok, whole)
-    micros = F.rpad(F.substring(col, 21, 6), 6, "0")
-    frac = F.when(F.length(col) > 20, micros.cast("int")).otherwise(F.lit(0))
-    return F.when(ok, F.timestamp_add("MICROSECOND", frac, whole))
+    return F.when(col.rlike(_FRACTION_SHAPE if fraction else _TIMESTAMP_SHAPE), col.try_cast("timestamp_ntz"))
 
 
 def parse_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:
@@ -50,13 +40,7 @@ def parse_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:
 def is_valid_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:
     """True when the text is a plain decimal with at most ``scale`` places and at most
     ``precision - scale`` integer digits (leading zeros not counted)."""
-    places = F.regexp_extract(col, r"\.([0-9]*)\s*$", 1)
-    integer = F.regexp_replace(F.regexp_extract(col, r"^\s*[+-]?([0-9]*)", 1), "^0+", "")
-    return (
-        col.rlike(_DECIMAL_SHAPE)
-        & (F.length(places) <= scale)
-        & (F.length(integer) <= precision - scale)
-    )
+    return col.rlike(rf"^\s*[+-]?(?=\.?[0-9])0*[0-9]{{0,{precision - scale}}}(\.[0-9]{{0,{scale}}})?\s*$")
 
 
 def is_valid_rounded_decimal(col: Column, precision: int, scale: int) -> Column:

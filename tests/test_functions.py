@@ -124,3 +124,14 @@ def test_md5_bucket_matches_python(spark):
     got = _apply(spark, ids, lambda c: codes.md5_bucket(42, c), "bigint")
     want = [int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 10000 for i in ids]
     assert got == want
+
+
+def test_dates_and_times_are_cast_not_matched_with_a_pattern(spark):
+    df = spark.createDataFrame([("2024-02-29",), ("2024-02-29\n",), (" 2024-02-29",), ("today",)], "t string")
+    typed = df.select(parse.parse_date(F.col("t")).alias("d"), parse.parse_timestamp(F.col("t"), fraction=True).alias("at"))
+    assert "gettimestamp" not in typed._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert [r.d for r in typed.collect()] == [dt.date(2024, 2, 29), None, None, None]
+    assert _apply(spark, ["2024-01-01 24:00:00", "2024-01-01 23:59:59.1234567", "2024-01-01 10:00:00Z"],
+                  lambda c: parse.parse_timestamp(c, fraction=True)) == [None, None, None]
+    assert _apply(spark, [".", ".5", "5.", "+0012.30", "1e5", None], lambda c: parse.is_valid_decimal(c, 4, 2)) == [
+        False, True, True, True, False, None]
